@@ -29,6 +29,9 @@ from starforge.schemas import FEED_CAP, FLEET_TYPES
 from starforge.session import input_tag, shared_path
 from starforge.sources import tables as src
 from starforge.sources.tables import Inputs, table_path
+from starforge.streaming import reports as streams
+from starforge.streaming.landing import one_file_pattern
+from starforge.streaming.snapshots import stream_snapshots as stream_snapshot_run
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> Inputs:
@@ -442,3 +445,40 @@ def backfill_snapshots(spark: SparkSession, data_dir: str, from_snapshot: str |
 def export_airports_csv(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     return etl.export_airports_csv(spark, _inputs(spark, data_dir),
                                    out or _out(spark, "airports_csv", data_dir))
+
+
+# ------------------------------------------------------------- streaming ---
+
+def _stream_source(data_dir: str) -> str:
+    return one_file_pattern(table_path(data_dir, "position_reports"))
+
+
+def stream_dedup_reports(spark: SparkSession, data_dir: str, root: str | None = None
+                         ) -> DataFrame:
+    return streams.stream_dedup_reports(
+        spark, _stream_source(data_dir), root or _out(spark, "stream_dedup_reports", data_dir))
+
+
+def stream_flight_counts(spark: SparkSession, data_dir: str, root: str | None = None
+                         ) -> DataFrame:
+    return streams.stream_flight_counts(
+        spark, _stream_source(data_dir), root or _out(spark, "stream_flight_counts", data_dir))
+
+
+def stream_hourly_airline_reports(spark: SparkSession, data_dir: str, root: str | None = None
+                                  ) -> DataFrame:
+    return streams.stream_hourly_airline_reports(
+        spark, _stream_source(data_dir),
+        root or _out(spark, "stream_hourly_airline_reports", data_dir))
+
+
+def stream_latest_positions(spark: SparkSession, data_dir: str, root: str | None = None
+                            ) -> DataFrame:
+    return streams.stream_latest_positions(
+        spark, _stream_source(data_dir), root or _out(spark, "stream_latest_positions", data_dir))
+
+
+def stream_snapshots(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    base = root or _out(spark, "stream_snapshots", data_dir)
+    return stream_snapshot_run(spark, _stream_source(data_dir), _inputs(spark, data_dir),
+                               f"{base}/state", f"{base}/published")
