@@ -38,9 +38,12 @@ def _inputs(spark: SparkSession, data_dir: str) -> Inputs:
     return Inputs.load(spark, data_dir)
 
 
-def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def _clean(spark: SparkSession, data_dir: str, reused: bool = False) -> DataFrame:
+    """The clean flights; ``reused`` writes them once to the shared folder for
+    jobs whose plan reads them more than once."""
     i = _inputs(spark, data_dir)
-    return star.clean_flights(i.reports, i.details)
+    clean = star.clean_flights(i.reports, i.details)
+    return star.shared(clean) if reused else clean
 
 
 def _out(spark: SparkSession, job: str, data_dir: str) -> str:
@@ -159,14 +162,13 @@ def aircrafts_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def airports_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = _inputs(spark, data_dir)
-    return star.airports_dim(star.clean_flights(i.reports, i.details), i.airports)
+    return star.airports_dim(_clean(spark, data_dir, reused=True),
+                             _inputs(spark, data_dir).airports)
 
 
 def airports_dim_origin_required(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = _inputs(spark, data_dir)
-    return star.airports_dim(star.clean_flights(i.reports, i.details), i.airports,
-                             destinations_need_origin=True)
+    return star.airports_dim(_clean(spark, data_dir, reused=True),
+                             _inputs(spark, data_dir).airports, destinations_need_origin=True)
 
 
 def datetimes_dim(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,7 +232,7 @@ def cascade_delete_airports(spark: SparkSession, data_dir: str,
     """Delete airports by code with cascade; the surviving facts, airports
     and aircraft are written side by side and the facts' keys returned. By
     default the busiest origin of the first snapshot is deleted."""
-    s = star.build_star(_inputs(spark, data_dir), materialize=True)
+    s = star.build_star(_inputs(spark, data_dir))
     if codes is None:
         codes = [r[0] for r in s.airports_dim.where("id = 0").select("airport_iata")
                  .distinct().collect()]
@@ -239,7 +241,6 @@ def cascade_delete_airports(spark: SparkSession, data_dir: str,
     airports_left.write.mode("overwrite").parquet(f"{root}/airports_dim")
     aircraft_left.write.mode("overwrite").parquet(f"{root}/aircrafts_dim")
     facts.write.mode("overwrite").parquet(f"{root}/flights_fact")
-    s.clean.unpersist()
     return spark.read.parquet(f"{root}/flights_fact").select(
         "snapshot_id", "aircraft_id", "origin_airport_id", "destination_airport_id",
         "datetimes_id")
@@ -264,7 +265,7 @@ def flights_per_airline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def busiest_airports_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.busiest_airports_daily(_clean(spark, data_dir))
+    return reports.busiest_airports_daily(_clean(spark, data_dir, reused=True))
 
 
 def route_counts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -336,8 +337,8 @@ def latest_position_per_aircraft(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = _inputs(spark, data_dir)
-    return reports.snapshot_diff(star.clean_flights(i.reports, i.details), i.reports)
+    return reports.snapshot_diff(_clean(spark, data_dir, reused=True),
+                                 _inputs(spark, data_dir).reports)
 
 
 def aircraft_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,7 +346,7 @@ def aircraft_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def aircraft_model_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.aircraft_model_backfill(_clean(spark, data_dir))
+    return reports.aircraft_model_backfill(_clean(spark, data_dir, reused=True))
 
 
 def duplicate_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -362,7 +363,7 @@ def position_jumps(spark: SparkSession, data_dir: str, max_kmh: float = 1200.0)
 
 def unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     i = _inputs(spark, data_dir)
-    return reports.unknown_codes(star.clean_flights(i.reports, i.details), i.airlines,
+    return reports.unknown_codes(_clean(spark, data_dir, reused=True), i.airlines,
                                  i.airports, star.complete_airports(i.airports))
 
 
@@ -378,23 +379,23 @@ def zone_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_missing_destination(spark: SparkSession, data_dir: str) -> DataFrame:
-    return imputation.impute_missing_destination(_clean(spark, data_dir))
+    return imputation.impute_missing_destination(_clean(spark, data_dir, reused=True))
 
 
 # -------------------------------------------------------------- network ---
 
 def route_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    return network.route_network_components(_clean(spark, data_dir))
+    return network.route_network_components(_clean(spark, data_dir, reused=True))
 
 
 def airport_hub_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    return network.airport_hub_rank(_clean(spark, data_dir))
+    return network.airport_hub_rank(_clean(spark, data_dir, reused=True))
 
 
 def hops_from_airport(spark: SparkSession, data_dir: str, source: str | None = None
                       ) -> DataFrame:
     """Hops from ``source``; by default from the busiest origin over the period."""
-    clean = _clean(spark, data_dir)
+    clean = _clean(spark, data_dir, reused=True)
     if source is None:
         top = (clean.where("origin_airport is not null").groupBy("origin_airport").count()
                .orderBy("count", "origin_airport", ascending=[False, True]).first())

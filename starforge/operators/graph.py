@@ -3,8 +3,9 @@
 Each iteration is a join plus an aggregation over the edge list, so the work
 is spread over the cluster by vertex key. The driver only steers the loop: it
 reads one scalar per iteration (a change count or a residual) and never the
-graph. Lineage is cut with reliable ``checkpoint()`` to the session's shared
-checkpoint folder, so a lost executor costs at most the current iteration.
+graph. Lineage is cut by writing each iteration's result as a table in the shared
+folder (``session.materialize``), so a lost executor costs at most the
+current iteration.
 """
 
 from __future__ import annotations
@@ -12,12 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.session import checkpoint_root
+from starforge.session import materialize
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df, "graph")
 
 
 def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:

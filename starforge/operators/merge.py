@@ -7,8 +7,8 @@ without its log entry. Merging skips labels already in the log, which makes
 every merge idempotent: merging the same snapshots once, twice, one by one or
 all together gives the same table.
 
-The merged result is checkpointed to the shared folder before it overwrites
-the table, so the write never reads the files it replaces.
+The merged result is written to the shared folder before it overwrites the
+table, so the write never reads the files it replaces.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starforge.session import checkpoint_root
+from starforge.session import materialize
 
 KIND = "_kind"
 LOGGED = "_merged_label"
@@ -80,8 +80,7 @@ class LoggedTable:
         log = new_log.select(
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields],
             F.col(self.label_col).alias(LOGGED), F.lit("log").alias(KIND))
-        checkpoint_root(self.spark)
-        snapshot = data.unionByName(log).checkpoint(eager=True)
+        snapshot = materialize(data.unionByName(log), "merge")
         snapshot.write.mode("overwrite").partitionBy(KIND).parquet(self.path)
         return self.rows()
 

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.plans.star import StarSchema, airports_dim, build_star, clean_flights
+from starforge.plans.star import StarSchema, airports_dim, build_star, clean_flights, shared
 from starforge.schemas import FLEET_TYPES, PUBLISH_ORDER, STAR_SCHEMAS
 from starforge.sources.csv import read_csv, write_csv
 from starforge.sources.publish import SnapshotPublisher
@@ -55,9 +55,8 @@ def publish_labels(spark: SparkSession, inputs: Inputs, labels: DataFrame, out_r
     if labels.isEmpty():
         labels.unpersist()
         return
-    star = build_star(_restrict(inputs, labels), fleet, materialize=True)
+    star = build_star(_restrict(inputs, labels), fleet)
     SnapshotPublisher(spark, out_root).publish(star.tables(), table_counts(star, labels))
-    star.clean.unpersist()
     labels.unpersist()
 
 
@@ -87,7 +86,8 @@ def export_airports_csv(spark: SparkSession, inputs: Inputs, out_path: str,
                         fleet: Sequence[str] = FLEET_TYPES) -> DataFrame:
     """Write the airport dimension as CSV, one folder per snapshot, and read
     it back with the same schema."""
-    airports = airports_dim(clean_flights(inputs.reports, inputs.details, fleet), inputs.airports)
+    clean = shared(clean_flights(inputs.reports, inputs.details, fleet))
+    airports = airports_dim(clean, inputs.airports)
     write_csv(airports, out_path, partition_by="snapshot_id")
     schema = STAR_SCHEMAS["airports_dim"]
     file_schema = schema.__class__([f for f in schema.fields if f.name != "snapshot_id"]

@@ -24,7 +24,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +36,7 @@ from starforge.operators.rows import (
     keep_values,
     nullify_marker,
 )
+from starforge.session import materialize
 from starforge.schemas import (
     AIRPORT_ATTRIBUTES,
     CLEAN_FLIGHT_COLUMNS,
@@ -253,20 +253,34 @@ class StarSchema:
         return {name: getattr(self, name) for name in STAR_TABLES}
 
 
+def shared(df: DataFrame, label: str = "clean_flights") -> DataFrame:
+    """Write ``df`` once to the shared folder and read it back, so every plan
+    that branches from it reuses the written rows (see ``materialize``)."""
+    return materialize(df, label)
+
+
 def build_star(inputs: Inputs, fleet: Sequence[str] = FLEET_TYPES,
-               destinations_need_origin: bool = False, materialize: bool = False) -> StarSchema:
+               destinations_need_origin: bool = False, materialize: bool = True) -> StarSchema:
     """Build all five tables from one clean frame.
 
-    With ``materialize`` the clean frame is persisted (memory, spilling to
-    disk) so that jobs running several actions compute it once; lost blocks
-    are recomputed from lineage.
+    The dimensions and the fact all branch from the clean flights, several
+    times each (the airport dimension reads them three times and is itself
+    joined twice by the fact). With ``materialize`` the clean frame is written
+    once to the shared checkpoint folder and every table reads it from there.
     """
     clean = clean_flights(inputs.reports, inputs.details, fleet)
     if materialize:
-        clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
+        clean = shared(clean)
     airlines = airlines_dim(clean, inputs.airlines)
     airports = airports_dim(clean, inputs.airports, destinations_need_origin)
     datetimes = datetimes_dim(clean)
+    if materialize:
+        # The dimensions are bounded by the codes and seconds of each
+        # snapshot; writing them once keeps the fact's joins from rebuilding
+        # them for every role they are joined in.
+        airlines = shared(airlines, "airlines_dim")
+        airports = shared(airports, "airports_dim")
+        datetimes = shared(datetimes, "datetimes_dim")
     return StarSchema(
         clean=clean,
         flights_fact=flights_fact(clean, airports, datetimes),

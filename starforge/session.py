@@ -1,6 +1,6 @@
 """Session construction and shared storage locations.
 
-Jobs that cut lineage (``checkpoint()``) or keep durable state (published
+Jobs that cut lineage (``materialize``) or keep durable state (published
 snapshots, stream checkpoints, keyed tables) write under the shared folder the
 cluster names in ``spark.checkpoint.dir``. On a cluster that folder is set by
 the deployment and read from the session here; only when it is unset, as in a
@@ -12,8 +12,9 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -76,3 +77,19 @@ def input_tag(data_dir: str) -> str:
     inputs never overwrite each other under the shared folder."""
     key = data_dir if "://" in data_dir else os.path.abspath(data_dir)
     return hashlib.sha1(key.encode()).hexdigest()[:12]
+
+
+def materialize(df: DataFrame, label: str = "table") -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared folder and read it
+    back.
+
+    Plans that branch from the result read the written rows instead of
+    recomputing them, lineage is cut (a lost executor costs no recomputation
+    of earlier shuffles), and the scan carries file sizes for AQE's broadcast
+    decisions plus column pruning and filter pushdown. One write job, unlike
+    an unpersisted eager ``checkpoint()``, which computes the plan twice.
+    """
+    spark = df.sparkSession
+    path = shared_path(spark, "tables", f"{label}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.schemas import REPORT_SCHEMA
-from starforge.session import checkpoint_root
+from starforge.session import materialize
 
 BATCH_COL = "_batch"
 
@@ -62,9 +62,8 @@ def land_new_reports(batch: DataFrame, batch_id: int, table: str) -> DataFrame:
                .select("snapshot_id", "ingest_seq"))
     new = (rows.join(earlier, on=["snapshot_id", "ingest_seq"], how="left_anti")
            .withColumn(BATCH_COL, F.lit(batch_id).cast("long")))
-    checkpoint_root(spark)
     # Materialized first: the write replaces partitions of the table it reads.
-    new = new.checkpoint(eager=True)
+    new = materialize(new, "landing")
     (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("snapshot_id", BATCH_COL).parquet(table))
     return new

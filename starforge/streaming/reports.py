@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from starforge.functions.columns import marker_to_null
 from starforge.operators.rows import first_per_key
 from starforge.schemas import FLEET_TYPES, MISSING_MARKER, REPORT_STRING_COLUMNS
-from starforge.session import checkpoint_root
+from starforge.session import materialize
 from starforge.streaming.landing import (
     BATCH_COL,
     land_new_reports,
@@ -177,8 +177,7 @@ def stream_latest_positions(spark: SparkSession, source: str, root: str,
                                                         LATEST_SCHEMA.split(", ")])
         current = _read_or_empty(spark, latest, LATEST_SCHEMA)
         merged = latest_rows(current.unionByName(candidates))
-        checkpoint_root(spark)
-        merged.checkpoint(eager=True).write.mode("overwrite").parquet(latest)
+        materialize(merged, "latest").write.mode("overwrite").parquet(latest)
 
     run_stream(spark, source, f"{root}/_checkpoint", on_batch, max_files_per_trigger)
     return _read_or_empty(spark, latest, LATEST_SCHEMA).drop("ingest_seq")
