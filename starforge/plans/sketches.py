@@ -26,7 +26,10 @@ def daily_aircraft_sketches(clean: DataFrame) -> DataFrame:
     return (clean.where(F.col("airline_iata").isNotNull())
             .withColumn("day", label_day("snapshot_id"))
             .groupBy("day", "airline_iata")
-            .agg(F.hll_sketch_agg("aircraft_registration", HLL_LG_K).alias("sketch")))
+            # The sketch skips empty strings; a fixed prefix keeps an empty
+            # registration countable and distinct values distinct.
+            .agg(F.hll_sketch_agg(F.concat(F.lit("r:"), F.col("aircraft_registration")),
+                                  HLL_LG_K).alias("sketch")))
 
 
 def approx_distinct_aircraft_daily(clean: DataFrame) -> DataFrame:
