@@ -20,20 +20,26 @@ DEFAULT_BUCKET_SIZE = 1 << 20
 
 
 def sequential_ids(df: DataFrame, group: Sequence[str], order_col: str, id_col: str = "id",
-                   bucket_size: int = DEFAULT_BUCKET_SIZE) -> DataFrame:
+                   bucket_size: int = DEFAULT_BUCKET_SIZE,
+                   counts_from: DataFrame | None = None) -> DataFrame:
     """Add ``id_col`` numbering every group's rows 0..n-1 by ``order_col``.
 
     ``order_col`` is a long that is unique within a group; a bucket then holds
     at most ``bucket_size`` rows, whatever the size of the group. The offsets
     table has one row per non-empty bucket, so it stays small relative to the
     data and AQE broadcasts it when its measured size allows.
+
+    ``counts_from`` may name a frame with the same (group, order) rows that is
+    cheaper to compute, for example ``df`` before a row-preserving left join;
+    the bucket counts are then taken from it.
     """
     group = list(group)
     # Integer division is monotonic in the order value, so buckets hold
     # consecutive ranges of it.
     bucket = F.expr(f"`{order_col}` div {int(bucket_size)}")
     with_bucket = df.withColumn("_bucket", bucket)
-    counts = with_bucket.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    source = with_bucket if counts_from is None else counts_from.withColumn("_bucket", bucket)
+    counts = source.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = (Window.partitionBy(*group).orderBy("_bucket")
               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = counts.select(*group, "_bucket",

@@ -49,13 +49,15 @@ def _restrict(inputs: Inputs, labels: DataFrame) -> Inputs:
 
 
 def publish_labels(spark: SparkSession, inputs: Inputs, labels: DataFrame, out_root: str,
-                   fleet: Sequence[str] = FLEET_TYPES) -> None:
-    """Build and publish the star schema of the snapshots in ``labels``."""
+                   fleet: Sequence[str] = FLEET_TYPES, restrict: bool = True) -> None:
+    """Build and publish the star schema of the snapshots in ``labels``.
+    Without ``restrict`` the labels are known to be every snapshot of the
+    inputs, and the inputs are used as they are."""
     labels = labels.select("snapshot_id").distinct().cache()
     if labels.isEmpty():
         labels.unpersist()
         return
-    star = build_star(_restrict(inputs, labels), fleet)
+    star = build_star(_restrict(inputs, labels) if restrict else inputs, fleet)
     SnapshotPublisher(spark, out_root).publish(star.tables(), table_counts(star, labels))
     labels.unpersist()
 
@@ -66,8 +68,10 @@ def snapshot_etl(spark: SparkSession, inputs: Inputs, out_root: str,
     return ``snapshot_id, table_name, row_count`` for all landed snapshots."""
     publisher = SnapshotPublisher(spark, out_root)
     landed = inputs.reports.select("snapshot_id").distinct()
-    pending = landed.join(publisher.completed_labels(), on="snapshot_id", how="left_anti")
-    publish_labels(spark, inputs, pending, out_root, fleet)
+    done = publisher.completed_labels()
+    first_run = done.isEmpty()
+    pending = landed if first_run else landed.join(done, on="snapshot_id", how="left_anti")
+    publish_labels(spark, inputs, pending, out_root, fleet, restrict=not first_run)
     return publisher.completed().join(landed, on="snapshot_id", how="left_semi")
 
 

@@ -22,7 +22,6 @@ Data movement for one build:
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -109,9 +108,12 @@ def clean_flights(reports: DataFrame, details: DataFrame,
     rows = nullify_marker(in_fleet(reports, fleet), REPORT_STRING_COLUMNS, MISSING_MARKER)
     rows = first_per_key(rows, FLIGHT_KEY, ["ingest_seq"])
     rows = rows.where(F.col("aircraft_registration").isNotNull())
-    rows = enrich_details(rows, details)
-    rows = sequential_ids(rows, ["snapshot_id"], "ingest_seq")
-    return rows.select(*CLEAN_FLIGHT_COLUMNS)
+    enriched = enrich_details(rows, details)
+    # The detail join keeps every row, so the ids' bucket counts come from the
+    # narrower frame before it.
+    numbered = sequential_ids(enriched, ["snapshot_id"], "ingest_seq",
+                              counts_from=rows.select("snapshot_id", "ingest_seq"))
+    return numbered.select(*CLEAN_FLIGHT_COLUMNS)
 
 
 # ---------------------------------------------------------------- lookups ---
@@ -238,16 +240,62 @@ def flights_fact(clean: DataFrame, airports: DataFrame, datetimes: DataFrame) ->
 
 # ------------------------------------------------------------ star schema ---
 
-@dataclass
 class StarSchema:
-    """The clean flights and the five tables built from them."""
+    """The clean flights and the five tables built from them.
 
-    clean: DataFrame
-    flights_fact: DataFrame
-    aircrafts_dim: DataFrame
-    airlines_dim: DataFrame
-    airports_dim: DataFrame
-    datetimes_dim: DataFrame
+    Tables are built on first use. With ``materialize`` the clean frame and
+    each dimension are written once to the shared folder when first used,
+    because the tables branch from the clean flights several times each (the
+    airport dimension reads them three times and is joined twice by the
+    fact); a job that needs only some tables writes only those.
+    """
+
+    def __init__(self, clean: DataFrame, airline_lookup: DataFrame | None = None,
+                 airport_lookup: DataFrame | None = None,
+                 destinations_need_origin: bool = False, materialize: bool = True,
+                 **built: DataFrame) -> None:
+        self._clean = clean
+        self._airline_lookup = airline_lookup
+        self._airport_lookup = airport_lookup
+        self._strict = destinations_need_origin
+        self._materialize = materialize
+        self._built: dict[str, DataFrame] = dict(built)
+
+    def _keep(self, name: str, build) -> DataFrame:
+        if name not in self._built:
+            df = build()
+            self._built[name] = shared(df, name) if self._materialize else df
+        return self._built[name]
+
+    @property
+    def clean(self) -> DataFrame:
+        return self._keep("clean", lambda: self._clean)
+
+    @property
+    def airlines_dim(self) -> DataFrame:
+        return self._keep("airlines_dim", lambda: airlines_dim(self.clean, self._airline_lookup))
+
+    @property
+    def airports_dim(self) -> DataFrame:
+        return self._keep("airports_dim", lambda: airports_dim(
+            self.clean, self._airport_lookup, self._strict))
+
+    @property
+    def datetimes_dim(self) -> DataFrame:
+        return self._keep("datetimes_dim", lambda: datetimes_dim(self.clean))
+
+    @property
+    def aircrafts_dim(self) -> DataFrame:
+        if "aircrafts_dim" not in self._built:
+            self._built["aircrafts_dim"] = aircrafts_dim(self.clean, self.airlines_dim)
+        return self._built["aircrafts_dim"]
+
+    @property
+    def flights_fact(self) -> DataFrame:
+        if "flights_fact" not in self._built:
+            self._built["flights_fact"] = flights_fact(self.clean, self.airports_dim,
+                                                       self.datetimes_dim)
+        return self._built["flights_fact"]
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in STAR_TABLES}
@@ -261,34 +309,10 @@ def shared(df: DataFrame, label: str = "clean_flights") -> DataFrame:
 
 def build_star(inputs: Inputs, fleet: Sequence[str] = FLEET_TYPES,
                destinations_need_origin: bool = False, materialize: bool = True) -> StarSchema:
-    """Build all five tables from one clean frame.
-
-    The dimensions and the fact all branch from the clean flights, several
-    times each (the airport dimension reads them three times and is itself
-    joined twice by the fact). With ``materialize`` the clean frame is written
-    once to the shared checkpoint folder and every table reads it from there.
-    """
-    clean = clean_flights(inputs.reports, inputs.details, fleet)
-    if materialize:
-        clean = shared(clean)
-    airlines = airlines_dim(clean, inputs.airlines)
-    airports = airports_dim(clean, inputs.airports, destinations_need_origin)
-    datetimes = datetimes_dim(clean)
-    if materialize:
-        # The dimensions are bounded by the codes and seconds of each
-        # snapshot; writing them once keeps the fact's joins from rebuilding
-        # them for every role they are joined in.
-        airlines = shared(airlines, "airlines_dim")
-        airports = shared(airports, "airports_dim")
-        datetimes = shared(datetimes, "datetimes_dim")
-    return StarSchema(
-        clean=clean,
-        flights_fact=flights_fact(clean, airports, datetimes),
-        aircrafts_dim=aircrafts_dim(clean, airlines),
-        airlines_dim=airlines,
-        airports_dim=airports,
-        datetimes_dim=datetimes,
-    )
+    """The star schema of every snapshot in ``inputs``, built from one clean
+    frame (see ``StarSchema``)."""
+    return StarSchema(clean_flights(inputs.reports, inputs.details, fleet), inputs.airlines,
+                      inputs.airports, destinations_need_origin, materialize)
 
 
 def star_schema(star: StarSchema) -> DataFrame:

@@ -40,6 +40,24 @@ MARKER_SCHEMA = T.StructType([
 COMPLETE = "complete"
 PUBLISHING = "publishing"
 
+# Rows per published file; larger snapshots are split into several files.
+ROWS_PER_FILE = 1_000_000
+
+# Column whose value ranges split a large snapshot's rows into files.
+SPLIT_COLUMNS = {"flights_fact": "aircraft_id", "aircrafts_dim": "id", "airlines_dim": "id",
+                 "airports_dim": "id", "datetimes_dim": "id"}
+
+
+def by_snapshot(df: DataFrame, split_col: str | None, rows_per_file: int = ROWS_PER_FILE
+                ) -> DataFrame:
+    """Rows grouped into tasks by snapshot before a partitioned write, so each
+    snapshot folder gets one file per ``rows_per_file`` rows instead of one
+    file per upstream task; a large snapshot is still spread over tasks."""
+    keys = [F.col("snapshot_id")]
+    if split_col:
+        keys.append(F.floor(F.col(split_col) / F.lit(rows_per_file)))
+    return df.repartition(*keys)
+
 
 class SnapshotPublisher:
     """Publishes star-schema tables of snapshots under ``root``."""
@@ -78,7 +96,7 @@ class SnapshotPublisher:
                 .where(F.col("_n") == len(self.tables)).select("snapshot_id"))
 
     def _write_markers(self, markers: DataFrame) -> None:
-        (markers.select("table_name", "row_count", "status", "snapshot_id")
+        (by_snapshot(markers.select("table_name", "row_count", "status", "snapshot_id"), None)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .options(**WRITE_OPTIONS).partitionBy("snapshot_id").csv(self.marker_path))
 
@@ -91,7 +109,8 @@ class SnapshotPublisher:
             "snapshot_id", "table_name", F.lit(None).cast("long").alias("row_count"),
             F.lit(PUBLISHING).alias("status")).distinct())
         for name in self.tables:
-            write_csv(tables[name], self.table_path(name), partition_by="snapshot_id")
+            write_csv(by_snapshot(tables[name], SPLIT_COLUMNS.get(name)),
+                      self.table_path(name), partition_by="snapshot_id")
         empty = (counts.where(F.col("row_count") == 0).select("snapshot_id", "table_name")
                  .collect())
         for row in empty:

@@ -69,7 +69,7 @@ def conform(df: DataFrame, schema: T.StructType) -> Conformed:
             casts[field.name] = F.lit(None).cast(field.dataType)
             continue
         raw = F.col(f"`{src}`")
-        cast = F.try_cast(raw, field.dataType) if hasattr(F, "try_cast") else raw.try_cast(field.dataType)
+        cast = raw.try_cast(field.dataType)
         casts[field.name] = cast
         failures.append(F.when(raw.isNotNull() & cast.isNull(), F.lit(field.name)))
     typed = df.select(*[casts[f.name].alias(f.name) for f in schema.fields],
@@ -158,3 +158,33 @@ class Inputs:
             airlines=read_airline_lookup(spark, table_path(data_dir, "airline_codes")),
             airports=read_airport_lookup(spark, table_path(data_dir, "airport_codes")),
         )
+
+
+def _lookup_from_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A lookup landed as CSV with a header: columns bound by header name,
+    values cast to the declared types, ``NA`` kept as text, and
+    ``lookup_seq`` increasing with file position (ids of one file scan grow
+    with the split offset and the row within it)."""
+    raw = (spark.read.option("header", "true").option("escape", '"')
+           .option("multiLine", "true").option("ignoreLeadingWhiteSpace", "false")
+           .option("ignoreTrailingWhiteSpace", "false").option("nullValue", "\u0001")
+           .csv(path))
+    present = {c.strip().lower(): c for c in raw.columns}
+    cols = [F.monotonically_increasing_id().alias("lookup_seq")]
+    for field in schema.fields:
+        if field.name == "lookup_seq":
+            continue
+        src = present.get(field.name)
+        value = F.lit(None) if src is None else empty_to_null(F.col(f"`{src}`"))
+        cols.append(value.try_cast(field.dataType).alias(field.name))
+    return raw.select(*cols)
+
+
+def scan_airline_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The airline lookup from a CSV file (``iata_code, icao_code, name, alias``)."""
+    return _lookup_from_csv(spark, path, AIRLINE_LOOKUP_SCHEMA)
+
+
+def scan_airport_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The airport lookup from a CSV file with the seven attribute columns."""
+    return _lookup_from_csv(spark, path, AIRPORT_LOOKUP_SCHEMA)

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from starforge.schemas import REPORT_SCHEMA
 from starforge.session import materialize
+from starforge.sources.publish import by_snapshot
 
 BATCH_COL = "_batch"
 
@@ -64,7 +65,8 @@ def land_new_reports(batch: DataFrame, batch_id: int, table: str) -> DataFrame:
            .withColumn(BATCH_COL, F.lit(batch_id).cast("long")))
     # Materialized first: the write replaces partitions of the table it reads.
     new = materialize(new, "landing")
-    (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (by_snapshot(new, "ingest_seq").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
      .partitionBy("snapshot_id", BATCH_COL).parquet(table))
     return new
 

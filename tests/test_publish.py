@@ -89,3 +89,19 @@ def test_csv_round_trip_keeps_awkward_text(spark):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
     text = "".join(open(p, encoding="utf-8").read() for p in glob.glob(f"{path}/k=a/part-*.csv"))
     assert '"comma, inside"' in text and '"say ""hi"""' in text
+
+
+def test_lookup_csv_binds_by_header_and_keeps_order(spark):
+    from starforge.sources.tables import scan_airline_lookup_csv
+    path = tempfile.mkdtemp(prefix="run-csv-") + "/airlines.csv"
+    # Made-up lookup rows: columns out of order, the code NA, an empty name,
+    # a padded name and a quoted comma.
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('name,iata_code,alias,icao_code\n'
+                 'Alpha Air,XA,,AAA\n'
+                 ',NA,,NNN\n'
+                 '"  Padded, Inc.  ",XB,Pad,BBB\n')
+    rows = scan_airline_lookup_csv(spark, path).orderBy("lookup_seq").collect()
+    assert [(r.iata_code, r.name, r.alias, r.icao_code) for r in rows] == [
+        ("XA", "Alpha Air", None, "AAA"), ("NA", None, None, "NNN"),
+        ("XB", "  Padded, Inc.  ", "Pad", "BBB")]
