@@ -50,8 +50,9 @@ def build_session(app_name: str = "starforge", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Read from ``spark.checkpoint.dir``; only when the session has none (local
-    runs and tests) a private folder is created and registered.
+    Read from ``spark.checkpoint.dir``. Only a local session without one
+    (local runs and tests) gets a private folder; a cluster session without
+    one is an error, since executors on other machines must reach it.
     """
     sc = spark.sparkContext
     root = sc.getConf().get(CHECKPOINT_CONF, None)
@@ -60,8 +61,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         if current:
             # setCheckpointDir adds one folder of its own below the root.
             root = current.rstrip("/").rsplit("/", 1)[0]
-        else:
+        elif sc.master.startswith("local"):
             root = tempfile.mkdtemp(prefix="starforge-ckpt-")
+        else:
+            raise ValueError(f"{CHECKPOINT_CONF} must name a folder on shared storage")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
