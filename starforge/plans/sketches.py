@@ -16,6 +16,9 @@ from starforge.functions.columns import label_day
 # thousand are exact.
 HLL_LG_K = 14
 
+# Shares are compared as integer parts per million.
+SHARE_BASIS = 1_000_000
+
 # percentile_approx accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -61,7 +64,9 @@ def approx_top_origins(clean: DataFrame, min_share: float = 0.01) -> DataFrame:
     per_origin = rows.groupBy("day", "origin_airport").agg(F.count(F.lit(1)).alias("reports"))
     per_day = per_origin.groupBy("day").agg(F.sum("reports").alias("_day_total"))
     return (per_origin.join(per_day, on="day")
-            .where(F.col("reports") >= F.lit(min_share) * F.col("_day_total"))
+            # Integer arithmetic, so a count exactly at the threshold is kept.
+            .where(F.col("reports") * F.lit(SHARE_BASIS)
+                   >= F.col("_day_total") * F.lit(int(round(min_share * SHARE_BASIS))))
             .select("day", "origin_airport", "reports"))
 
 
