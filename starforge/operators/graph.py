@@ -114,18 +114,21 @@ def damped_rank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
     if n == 0:
         return verts.withColumn("score", F.lit(None).cast("double"))
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("_W"))
+    # A zero-weight self edge per vertex makes every vertex a destination, so
+    # each step is one join and one aggregation with no join back to the
+    # vertex list.
     transitions = _cut(edges.join(out_weight, on="src")
-                       .select("src", "dst", (F.col("w") / F.col("_W")).alias("p")))
+                       .select("src", "dst", (F.col("w") / F.col("_W")).alias("p"))
+                       .unionByName(verts.select(F.col("v").alias("src"),
+                                                 F.col("v").alias("dst"),
+                                                 F.lit(0.0).alias("p"))))
     base = (1.0 - damping) / n
     x = _cut(verts.withColumn("x", F.lit(1.0 / n)))
     checked = x
     for i in range(1, max_iterations + 1):
-        flow = (transitions.join(x.withColumnRenamed("v", "src"), on="src")
-                .groupBy(F.col("dst").alias("v"))
-                .agg(F.sum(F.col("x") * F.col("p")).alias("_in")))
-        x = (verts.join(flow, on="v", how="left")
-             .select("v", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0)))
-                     .alias("x")))
+        x = (transitions.join(x.withColumnRenamed("v", "src"), on="src")
+             .groupBy(F.col("dst").alias("v"))
+             .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("x") * F.col("p"))).alias("x")))
         if i % checkpoint_every == 0 or i == max_iterations:
             x = _cut(x)
             change = (x.join(checked.withColumnRenamed("x", "_old"), on="v")
