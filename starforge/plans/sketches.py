@@ -35,6 +35,15 @@ def daily_aircraft_sketches(clean: DataFrame) -> DataFrame:
                                   HLL_LG_K).alias("sketch")))
 
 
+def merge_aircraft_sketches(sketches: DataFrame, by: list[str] | tuple[str, ...] = ("airline_iata",)
+                            ) -> DataFrame:
+    """Estimated distinct aircraft per group over any set of stored daily
+    sketches (for example a month of ``daily_aircraft_sketches``), merged with
+    ``hll_union_agg`` without rereading reports."""
+    return (sketches.groupBy(*by)
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("long").alias("aircraft")))
+
+
 def approx_distinct_aircraft_daily(clean: DataFrame) -> DataFrame:
     """Estimated distinct aircraft per airline and UTC day."""
     return daily_aircraft_sketches(clean).select(

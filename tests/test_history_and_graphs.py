@@ -177,3 +177,14 @@ def test_imputation_beats_the_majority_baseline(clean):
     top = train.groupBy("destination_airport").count().orderBy(F.desc("count")).first()[0]
     baseline = sum(r.truth == top for r in rows) / len(rows)
     assert accuracy > baseline
+
+
+def test_daily_sketches_merge_over_days(clean):
+    merged = {r.airline_iata: r.aircraft for r in sketches.merge_aircraft_sketches(
+        sketches.daily_aircraft_sketches(clean)).collect()}
+    exact = {r.airline_iata: r.n for r in clean.where("airline_iata is not null")
+             .groupBy("airline_iata").agg(F.count_distinct("aircraft_registration").alias("n"))
+             .collect()}
+    assert merged.keys() == exact.keys()
+    for code, n in exact.items():
+        assert merged[code] == n if n <= 100 else abs(merged[code] - n) <= 0.06 * n
