@@ -176,7 +176,21 @@ def stream_latest_positions(spark: SparkSession, source: str, root: str,
         candidates = clean_firsts(rows, fleet).select(*[c.split()[0] for c in
                                                         LATEST_SCHEMA.split(", ")])
         current = _read_or_empty(spark, latest, LATEST_SCHEMA)
-        merged = latest_rows(current.unionByName(candidates))
+        # A stored row from a touched snapshot that is no longer that flight's
+        # clean first report was displaced by an earlier report landing late;
+        # its aircraft is then recomputed from every landed report.
+        stale = (current.join(touched, on="snapshot_id", how="left_semi")
+                 .join(candidates, on=["snapshot_id", "flight_id", "ingest_seq"],
+                       how="left_anti"))
+        if stale.isEmpty():
+            merged = latest_rows(current.unionByName(candidates))
+        else:
+            redo = stale.select("aircraft_registration").distinct()
+            again = (clean_firsts(landed_reports(spark, table), fleet)
+                     .join(redo, on="aircraft_registration", how="left_semi")
+                     .select(*candidates.columns))
+            kept = current.join(redo, on="aircraft_registration", how="left_anti")
+            merged = latest_rows(kept.unionByName(candidates).unionByName(again))
         materialize(merged, "latest").write.mode("overwrite").parquet(latest)
 
     run_stream(spark, source, f"{root}/_checkpoint", on_batch, max_files_per_trigger)

@@ -121,3 +121,20 @@ def test_stream_snapshots_publish_what_the_batch_run_publishes(spark, small_dir,
     batch = snapshot_etl(spark, inputs, tempfile.mkdtemp(prefix="run-batch-"))
     cols = ["snapshot_id", "table_name", "row_count"]
     assert _rows(published, cols) == _rows(batch, cols)
+
+
+def test_latest_positions_handle_a_displaced_first_report(spark):
+    from starforge.schemas import REPORT_SCHEMA
+    folder = tempfile.mkdtemp(prefix="run-land-")
+    # Made-up reports: flight f1's first report lands after a later one.
+    later = [(10, "20240101T0000", "f1", 0, 1000, 100, "AAA", "BBB", "XA", 0, 1.0, 1.0, "R1",
+              "E190", 1704067500, None)]
+    earlier = [(5, "20240101T0000", "f1", 0, 900, 100, "AAA", "BBB", "XA", 0, 2.0, 2.0, "R1",
+                "E190", 1704067000, None)]
+    root = tempfile.mkdtemp(prefix="run-stream-")
+    for i, rows in enumerate((later, earlier)):
+        path = os.path.join(folder, f"part-{i}")
+        spark.createDataFrame(rows, REPORT_SCHEMA).coalesce(1).write.parquet(path)
+        out = streams.stream_latest_positions(spark, f"{folder}/part-*", root)
+    (row,) = out.collect()
+    assert (row.latitude, row.time) == (2.0, 1704067000)
