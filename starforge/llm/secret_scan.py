@@ -178,6 +178,29 @@ def scan_secrets(docs: DataFrame, rate: float = 0.05) -> DataFrame:
         "known", of_kind(len(KINDS), random))).alias("spans"))
 
 
+def redact_secrets(docs: DataFrame, mark: str = "[redacted]") -> DataFrame:
+    """``docs`` with every secret in ``text`` replaced by ``mark``; other columns stay.
+
+    Overlapping secrets give one mark. Documents must have distinct ids.
+    """
+    found = (scan_secrets(docs).where(F.size("spans") > 0)
+             .select(F.col("doc_id").alias("_id"), F.col("spans").alias("_spans")))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+
+    def skip(done: Column, span: Column) -> Column:
+        between = F.substring(F.col("text"), done["at"] + 1, span["start"] - done["at"])
+        return F.when(span["start"] < done["at"], F.struct(
+            F.greatest(done["at"], span["stop"]).alias("at"), done["text"].alias("text"))
+        ).otherwise(F.struct(span["stop"].alias("at"),
+                             F.concat(done["text"], between, F.lit(mark)).alias("text")))
+
+    redacted = F.aggregate("_spans", start, skip, lambda done: F.concat(
+        done["text"], F.substring(F.col("text"), done["at"] + 1, F.length("text"))))
+    return (docs.join(found, docs["doc_id"] == found["_id"], "left")
+            .withColumn("text", F.when(F.col("_id").isNotNull(), redacted).otherwise(F.col("text")))
+            .select(*docs.columns))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts per known form and all spans as text."""
     names = F.array(*map(F.lit, [*KINDS, "random"]))
