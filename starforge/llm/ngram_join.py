@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -86,7 +87,7 @@ def _sampled_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
             for doc_id, text in zip(frame["doc_id"], frame["text"], strict=True):
                 found = shingle_set(text, words)
                 n = len(found)
-                key = int(run_hashes(found, n).view(np.int64)[0]) if n else 0
+                key = np.uint64(xxhash.xxh3_64_intdigest(found.tobytes())).astype(np.int64)
                 first = found[:n - least_common(n, percent) + 1 + n // 10].view(np.int64)
                 rows.append((doc_id, n, key, first))
             yield pd.DataFrame(rows, columns=["doc_id", "n", "key", "first"])
