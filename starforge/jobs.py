@@ -46,6 +46,12 @@ def _clean(spark: SparkSession, data_dir: str, reused: bool = False) -> DataFram
     return star.shared(clean) if reused else clean
 
 
+def _rows(spark: SparkSession, data_dir: str, reused: bool = False) -> DataFrame:
+    """The clean flights without ids and details, for jobs that use neither."""
+    rows = star.clean_rows(_inputs(spark, data_dir).reports)
+    return star.shared(rows) if reused else rows
+
+
 def _out(spark: SparkSession, job: str, data_dir: str) -> str:
     return shared_path(spark, job, input_tag(data_dir))
 
@@ -162,17 +168,17 @@ def aircrafts_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def airports_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.airports_dim(_clean(spark, data_dir, reused=True),
+    return star.airports_dim(_rows(spark, data_dir, reused=True),
                              _inputs(spark, data_dir).airports)
 
 
 def airports_dim_origin_required(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.airports_dim(_clean(spark, data_dir, reused=True),
+    return star.airports_dim(_rows(spark, data_dir, reused=True),
                              _inputs(spark, data_dir).airports, destinations_need_origin=True)
 
 
 def datetimes_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.datetimes_dim(_clean(spark, data_dir))
+    return star.datetimes_dim(_rows(spark, data_dir))
 
 
 def flights_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,7 +237,7 @@ def cascade_delete_airports(spark: SparkSession, data_dir: str,
                             ) -> DataFrame:
     """Delete airports by code with cascade; the surviving facts, airports
     and aircraft are written side by side and the facts' keys returned. By
-    default the busiest origin of the first snapshot is deleted."""
+    default every code that has airport id 0 in some snapshot is deleted."""
     s = star.build_star(_inputs(spark, data_dir))
     if codes is None:
         codes = [r[0] for r in s.airports_dim.where("id = 0").select("airport_iata")
@@ -265,27 +271,27 @@ def flights_per_airline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def busiest_airports_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.busiest_airports_daily(_clean(spark, data_dir, reused=True))
+    return reports.busiest_airports_daily(_rows(spark, data_dir, reused=True))
 
 
 def route_counts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.route_counts_daily(_clean(spark, data_dir))
+    return reports.route_counts_daily(_rows(spark, data_dir))
 
 
 def fleet_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.fleet_mix(_clean(spark, data_dir))
+    return reports.fleet_mix(_rows(spark, data_dir))
 
 
 def ground_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.ground_share(_clean(spark, data_dir))
+    return reports.ground_share(_rows(spark, data_dir))
 
 
 def altitude_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.altitude_by_type(_clean(spark, data_dir))
+    return reports.altitude_by_type(_rows(spark, data_dir))
 
 
 def snapshot_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.snapshot_staleness(_clean(spark, data_dir))
+    return reports.snapshot_staleness(_rows(spark, data_dir))
 
 
 def missing_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,48 +307,48 @@ def detail_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def airline_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.airline_daily_rollup(_clean(spark, data_dir))
+    return reports.airline_daily_rollup(_rows(spark, data_dir))
 
 
 def approx_distinct_aircraft_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sketches.approx_distinct_aircraft_daily(_clean(spark, data_dir))
+    return sketches.approx_distinct_aircraft_daily(_rows(spark, data_dir))
 
 
 def approx_altitude_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sketches.approx_altitude_quantiles(_clean(spark, data_dir))
+    return sketches.approx_altitude_quantiles(_rows(spark, data_dir))
 
 
 def approx_top_origins(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sketches.approx_top_origins(_clean(spark, data_dir))
+    return sketches.approx_top_origins(_rows(spark, data_dir))
 
 
 def top_routes_per_airline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_routes_per_airline(_clean(spark, data_dir))
+    return reports.top_routes_per_airline(_rows(spark, data_dir))
 
 
 def flight_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.flight_tracks(_clean(spark, data_dir))
+    return reports.flight_tracks(_rows(spark, data_dir))
 
 
 def track_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.track_distance(_clean(spark, data_dir))
+    return reports.track_distance(_rows(spark, data_dir))
 
 
 def onground_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.onground_transitions(_clean(spark, data_dir))
+    return reports.onground_transitions(_rows(spark, data_dir))
 
 
 def latest_position_per_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.latest_position_per_aircraft(_clean(spark, data_dir))
+    return reports.latest_position_per_aircraft(_rows(spark, data_dir))
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.snapshot_diff(_clean(spark, data_dir, reused=True),
+    return reports.snapshot_diff(_rows(spark, data_dir, reused=True),
                                  _inputs(spark, data_dir).reports)
 
 
 def aircraft_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.aircraft_utilization(_clean(spark, data_dir))
+    return reports.aircraft_utilization(_rows(spark, data_dir))
 
 
 def aircraft_model_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,15 +356,15 @@ def aircraft_model_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.duplicate_registrations(_clean(spark, data_dir))
+    return reports.duplicate_registrations(_rows(spark, data_dir))
 
 
 def aircraft_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.aircraft_type_conflicts(_clean(spark, data_dir))
+    return reports.aircraft_type_conflicts(_rows(spark, data_dir))
 
 
 def position_jumps(spark: SparkSession, data_dir: str, max_kmh: float = 1200.0) -> DataFrame:
-    return reports.position_jumps(_clean(spark, data_dir), max_kmh)
+    return reports.position_jumps(_rows(spark, data_dir), max_kmh)
 
 
 def unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -375,7 +381,7 @@ def lookup_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     zones = src.read_zones(spark, table_path(data_dir, "zones"))
-    return sketches.zone_traffic(_clean(spark, data_dir), zones)
+    return sketches.zone_traffic(_rows(spark, data_dir), zones)
 
 
 def impute_missing_destination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -385,17 +391,17 @@ def impute_missing_destination(spark: SparkSession, data_dir: str) -> DataFrame:
 # -------------------------------------------------------------- network ---
 
 def route_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    return network.route_network_components(_clean(spark, data_dir, reused=True))
+    return network.route_network_components(_rows(spark, data_dir, reused=True))
 
 
 def airport_hub_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    return network.airport_hub_rank(_clean(spark, data_dir, reused=True))
+    return network.airport_hub_rank(_rows(spark, data_dir, reused=True))
 
 
 def hops_from_airport(spark: SparkSession, data_dir: str, source: str | None = None
                       ) -> DataFrame:
     """Hops from ``source``; by default from the busiest origin over the period."""
-    clean = _clean(spark, data_dir, reused=True)
+    clean = _rows(spark, data_dir, reused=True)
     if source is None:
         top = (clean.where("origin_airport is not null").groupBy("origin_airport").count()
                .orderBy("count", "origin_airport", ascending=[False, True]).first())
@@ -421,7 +427,7 @@ def merge_airlines_seen(spark: SparkSession, data_dir: str, path: str | None = N
                         ) -> DataFrame:
     i = _inputs(spark, data_dir)
     return history.merge_airlines_seen(
-        spark, star.clean_flights(i.reports, i.details), star.airline_names(i.airlines),
+        spark, star.clean_rows(i.reports), star.airline_names(i.airlines),
         path or _out(spark, "airlines_seen", data_dir))
 
 

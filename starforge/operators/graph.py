@@ -10,6 +10,8 @@ current iteration.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +30,7 @@ def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFram
     return fwd.unionByName(back).distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_iterations: int = 100
-                         ) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest vertex of its connected component.
 
     ``vertices`` has column ``v``; ``edges`` has ``src`` and ``dst`` and is
@@ -40,7 +41,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_iterations:
     """
     links = _cut(undirected(edges))
     labels = _cut(vertices.select("v").distinct().withColumn("component", F.col("v")))
-    for _ in range(max_iterations):
+    while True:
         offered = (links.join(labels.withColumnRenamed("v", "src"), on="src")
                    .groupBy(F.col("dst").alias("v")).agg(F.min("component").alias("offer")))
         propagated = (labels.join(offered, on="v", how="left")
@@ -56,8 +57,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_iterations:
                    .where(F.col("component") != F.col("before")).count())
         labels = jumped
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def component_sizes(labels: DataFrame) -> DataFrame:
@@ -66,8 +66,7 @@ def component_sizes(labels: DataFrame) -> DataFrame:
     return labels.join(sizes, on="component").select("v", "component", "size")
 
 
-def bfs_hops(vertices: DataFrame, edges: DataFrame, source: str, max_iterations: int = 10_000
-             ) -> DataFrame:
+def bfs_hops(vertices: DataFrame, edges: DataFrame, source: str) -> DataFrame:
     """Fewest directed edges from ``source`` to every reachable vertex.
 
     The source itself has 0 hops; unreachable vertices have no row, and a
@@ -78,7 +77,7 @@ def bfs_hops(vertices: DataFrame, edges: DataFrame, source: str, max_iterations:
     frontier = vertices.where(F.col("v") == F.lit(source)).select("v").distinct()
     visited = _cut(frontier.withColumn("hops", F.lit(0)))
     frontier = visited.select("v")
-    for hop in range(1, max_iterations + 1):
+    for hop in itertools.count(1):
         reached = (frontier.join(links.withColumnRenamed("src", "v"), on="v")
                    .select(F.col("dst").alias("v")).distinct()
                    .join(visited.select("v"), on="v", how="left_anti"))
@@ -107,6 +106,7 @@ def damped_rank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
     join and one aggregation over the edges referencing the previous vector
     once; ``checkpoint_every`` steps run per Spark job and the iteration stops
     when the relative L1 change over those steps falls below ``tolerance``.
+    It raises if that takes more than ``max_iterations`` steps.
     Returns ``v, score``.
     """
     verts = _cut(vertices.select("v").distinct())
@@ -136,5 +136,7 @@ def damped_rank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
             checked = x
             if change[0] <= tolerance * change[1]:
                 break
+    else:
+        raise RuntimeError(f"scores still change after {max_iterations} steps")
     total = x.agg(F.sum("x")).first()[0]
     return x.select("v", (F.col("x") / F.lit(total)).alias("score"))

@@ -1,14 +1,11 @@
 """Keyed tables that are merged batch by batch.
 
 A ``LoggedTable`` holds its rows plus a log of the batch labels (snapshot
-ids) already merged, in one Parquet dataset partitioned by row kind.
-Both are replaced together by a single write, so a table never holds a merge
-without its log entry. Merging skips labels already in the log, which makes
-every merge idempotent: merging the same snapshots once, twice, one by one or
-all together gives the same table.
-
-The merged result is written to the shared folder before it overwrites the
-table, so the write never reads the files it replaces.
+ids) already merged, in one versioned table, so a table never holds a merge
+without its log entry and an interrupted merge leaves the version before it.
+Merging skips labels already in the log, which makes every merge idempotent:
+merging the same snapshots once, twice, one by one or all together gives the
+same table.
 """
 
 from __future__ import annotations
@@ -16,11 +13,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starforge.operators.versions import VersionedTable
 from starforge.session import materialize
 
 KIND = "_kind"
@@ -36,34 +33,22 @@ class LoggedTable:
     schema: T.StructType
     key: Sequence[str]
     label_col: str = "snapshot_id"
-    _stored_schema: T.StructType = field(init=False)
+    stored: VersionedTable = field(init=False)
 
     def __post_init__(self) -> None:
-        self._stored_schema = T.StructType(
-            list(self.schema.fields) + [T.StructField(LOGGED, T.StringType())])
-
-    def _read_all(self) -> DataFrame | None:
-        schema = T.StructType(list(self._stored_schema.fields)
-                              + [T.StructField(KIND, T.StringType())])
-        try:
-            return self.spark.read.schema(schema).parquet(self.path)
-        except AnalysisException:
-            return None
+        self.stored = VersionedTable(self.spark, self.path, T.StructType(
+            [*self.schema.fields, T.StructField(LOGGED, T.StringType()),
+             T.StructField(KIND, T.StringType())]))
 
     def rows(self) -> DataFrame:
         """The current rows (empty before the first merge)."""
-        stored = self._read_all()
-        if stored is None:
-            return self.spark.createDataFrame([], self.schema)
-        return stored.where(F.col(KIND) == "row").select(*self.schema.fieldNames())
+        return (self.stored.read().where(F.col(KIND) == "row")
+                .select(*self.schema.fieldNames()))
 
     def merged_labels(self) -> DataFrame:
         """Labels already merged, as column ``label_col``."""
-        stored = self._read_all()
-        if stored is None:
-            return self.spark.createDataFrame([], T.StructType(
-                [T.StructField(self.label_col, T.StringType())]))
-        return stored.where(F.col(KIND) == "log").select(F.col(LOGGED).alias(self.label_col))
+        return (self.stored.read().where(F.col(KIND) == "log")
+                .select(F.col(LOGGED).alias(self.label_col)))
 
     def merge(self, batch: DataFrame, merge_rows) -> DataFrame:
         """Merge the rows of ``batch`` whose label is not yet logged.
@@ -72,7 +57,9 @@ class LoggedTable:
         rows from its current rows and the not-yet-merged batch rows. Returns
         the table after the merge.
         """
-        fresh = batch.join(self.merged_labels(), on=self.label_col, how="left_anti")
+        # Written once: the batch is used for the rows and for the log.
+        fresh = materialize(batch.join(self.merged_labels(), on=self.label_col,
+                                       how="left_anti"), "fresh")
         merged = merge_rows(self.rows(), fresh).select(*self.schema.fieldNames())
         new_log = (fresh.select(self.label_col).distinct()
                    .unionByName(self.merged_labels()).distinct())
@@ -80,8 +67,7 @@ class LoggedTable:
         log = new_log.select(
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields],
             F.col(self.label_col).alias(LOGGED), F.lit("log").alias(KIND))
-        snapshot = materialize(data.unionByName(log), "merge")
-        snapshot.write.mode("overwrite").partitionBy(KIND).parquet(self.path)
+        self.stored.commit(self.stored.write(data.unionByName(log)))
         return self.rows()
 
     def merge_summary(self, batch: DataFrame, summarize, combine) -> DataFrame:

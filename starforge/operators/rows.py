@@ -30,21 +30,6 @@ def nullify_empty(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.withColumns({c: empty_to_null(c) for c in columns})
 
 
-def require_not_null(df: DataFrame, column: str) -> DataFrame:
-    """Drop rows whose ``column`` is null."""
-    return df.where(F.col(column).isNotNull())
-
-
-def distinct_by(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """One row per key, for inputs whose rows sharing a key are exact copies.
-
-    A hash aggregate with map-side partial aggregation, so a key repeated a
-    very large number of times collapses before the shuffle.
-    """
-    keys = [key] if isinstance(key, str) else list(key)
-    return df.dropDuplicates(keys)
-
-
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """The whole first row of every key group by ``order``.
 

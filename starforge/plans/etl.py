@@ -1,7 +1,7 @@
 """Whole runs: build the star schema of every pending snapshot and publish it.
 
 ``snapshot_etl`` is the scheduled run. It publishes every landed snapshot that
-has no complete marker yet, so a run that stopped half way resumes by redoing
+has no complete marker for its present reports and details, so a run that stopped half way resumes by redoing
 only its unfinished snapshots, and a second run over the same input changes
 nothing. ``backfill_snapshots`` republishes a chosen range of labels whatever
 their markers say and leaves every other snapshot untouched.
@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from starforge.plans.star import StarSchema, airports_dim, build_star, clean_flights, shared
 from starforge.schemas import FLEET_TYPES, PUBLISH_ORDER, STAR_SCHEMAS
+from starforge.session import materialize
 from starforge.sources.csv import read_csv, write_csv
 from starforge.sources.publish import SnapshotPublisher
-from starforge.sources.tables import Inputs
+from starforge.sources.tables import Inputs, only_snapshots
 
 
 def table_counts(star: StarSchema, labels: DataFrame,
@@ -34,43 +35,62 @@ def table_counts(star: StarSchema, labels: DataFrame,
     counts = per_table[0]
     for df in per_table[1:]:
         counts = counts.unionByName(df)
-    grid = labels.select("snapshot_id",
+    grid = labels.select("snapshot_id", "fingerprint",
                          F.explode(F.array(*[F.lit(t) for t in tables])).alias("table_name"))
     return (grid.join(counts, on=["snapshot_id", "table_name"], how="left")
-            .select("snapshot_id", "table_name",
+            .select("snapshot_id", "table_name", "fingerprint",
                     F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count")))
 
 
+def fingerprints(inputs: Inputs) -> DataFrame:
+    """``snapshot_id, fingerprint`` of every snapshot with reports: the number of
+    its distinct report and detail rows and the sum of their hashes, which
+    depends neither on row order nor on repeated deliveries."""
+    def hashed(df: DataFrame, reports: bool) -> DataFrame:
+        return df.select("snapshot_id", F.lit(reports).alias("report"),
+                         F.xxhash64(F.lit(reports), *sorted(df.columns)).alias("hash"))
+
+    rows = hashed(inputs.reports, True).unionByName(hashed(inputs.details, False)).distinct()
+    return (rows.groupBy("snapshot_id")
+            .agg(F.count_if("report").alias("n"), F.concat_ws(
+                ":", F.count(F.lit(1)), F.sum(F.col("hash").cast("decimal(38,0)")))
+                .alias("fingerprint"))
+            .where("n > 0").select("snapshot_id", "fingerprint"))
+
+
 def _restrict(inputs: Inputs, labels: DataFrame) -> Inputs:
     return Inputs(
-        reports=inputs.reports.join(labels, on="snapshot_id", how="left_semi"),
-        details=inputs.details.join(labels, on="snapshot_id", how="left_semi"),
+        reports=only_snapshots(inputs.reports, labels),
+        details=only_snapshots(inputs.details, labels),
         airlines=inputs.airlines, airports=inputs.airports)
 
 
 def publish_labels(spark: SparkSession, inputs: Inputs, labels: DataFrame, out_root: str,
                    fleet: Sequence[str] = FLEET_TYPES, restrict: bool = True) -> None:
     """Build and publish the star schema of the snapshots in ``labels``.
+    ``labels`` has ``snapshot_id`` and may have the inputs' ``fingerprint``.
     Without ``restrict`` the labels are known to be every snapshot of the
     inputs, and the inputs are used as they are."""
-    labels = labels.select("snapshot_id").distinct().cache()
+    labels = materialize(labels.distinct(), "labels")
     if labels.isEmpty():
-        labels.unpersist()
         return
-    star = build_star(_restrict(inputs, labels) if restrict else inputs, fleet)
+    inputs = _restrict(inputs, labels) if restrict else inputs
+    if "fingerprint" not in labels.columns:
+        labels = materialize(labels.join(fingerprints(inputs), "snapshot_id", "left"), "labels")
+    star = build_star(inputs, fleet)
     SnapshotPublisher(spark, out_root).publish(star.tables(), table_counts(star, labels))
-    labels.unpersist()
 
 
 def snapshot_etl(spark: SparkSession, inputs: Inputs, out_root: str,
                  fleet: Sequence[str] = FLEET_TYPES) -> DataFrame:
-    """Publish every landed snapshot not yet complete under ``out_root`` and
-    return ``snapshot_id, table_name, row_count`` for all landed snapshots."""
+    """Publish every landed snapshot that is not complete under ``out_root``, or
+    whose reports or details changed since, and return ``snapshot_id, table_name, row_count`` for all landed snapshots."""
     publisher = SnapshotPublisher(spark, out_root)
-    landed = inputs.reports.select("snapshot_id").distinct()
+    landed = materialize(fingerprints(inputs), "landed")
     done = publisher.completed_labels()
     first_run = done.isEmpty()
-    pending = landed if first_run else landed.join(done, on="snapshot_id", how="left_anti")
+    pending = landed if first_run else landed.join(
+        done, on=["snapshot_id", "fingerprint"], how="left_anti")
     publish_labels(spark, inputs, pending, out_root, fleet, restrict=not first_run)
     return publisher.completed().join(landed, on="snapshot_id", how="left_semi")
 
@@ -89,11 +109,13 @@ def backfill_snapshots(spark: SparkSession, inputs: Inputs, out_root: str, from_
 def export_airports_csv(spark: SparkSession, inputs: Inputs, out_path: str,
                         fleet: Sequence[str] = FLEET_TYPES) -> DataFrame:
     """Write the airport dimension as CSV, one folder per snapshot, and read
-    it back with the same schema."""
+    these snapshots back with the same schema; folders of others stay."""
     clean = shared(clean_flights(inputs.reports, inputs.details, fleet))
     airports = airports_dim(clean, inputs.airports)
     write_csv(airports, out_path, partition_by="snapshot_id")
     schema = STAR_SCHEMAS["airports_dim"]
     file_schema = schema.__class__([f for f in schema.fields if f.name != "snapshot_id"]
                                    + [schema["snapshot_id"]])
-    return read_csv(spark, out_path, file_schema).select(*schema.fieldNames())
+    written = clean.select("snapshot_id").distinct()
+    return only_snapshots(read_csv(spark, out_path, file_schema), written).select(
+        *schema.fieldNames())

@@ -113,6 +113,10 @@ HISTORY_SCHEMA = T.StructType([
     T.StructField("is_current", T.BooleanType()),
 ])
 
+POINT_SCHEMA = T.StructType([
+    T.StructField(name, T.StringType())
+    for name in ("aircraft_registration", "snapshot_id", "airline_iata", "aircraft_code")])
+
 HISTORY_COLUMNS = tuple(HISTORY_SCHEMA.fieldNames())
 
 
@@ -141,37 +145,11 @@ def aircraft_history(reps: DataFrame) -> DataFrame:
     return _versions(points)
 
 
-def merge_history(current: DataFrame, reps: DataFrame) -> DataFrame:
-    """Merge representative rows of later snapshots into a version table.
-
-    Each registration's open version is replayed as a point at its
-    ``valid_from`` ahead of the new rows; an unchanged first new row extends
-    it, a changed one closes it at that label and opens a new version. Closed
-    versions are kept as they are. Snapshots must be merged in label order.
-    """
-    touched = reps.select("aircraft_registration").distinct()
-    open_now = current.where(F.col("is_current")).join(touched, "aircraft_registration",
-                                                       "left_semi")
-    kept = current.join(open_now.select("aircraft_registration", "valid_from"),
-                        ["aircraft_registration", "valid_from"], "left_anti")
-    points = (open_now.select("aircraft_registration", F.col("valid_from").alias("label"),
-                              "airline_iata", "aircraft_code")
-              .unionByName(reps.select("aircraft_registration",
-                                       F.col("snapshot_id").alias("label"),
-                                       "airline_iata", "aircraft_code")))
-    return kept.select(*HISTORY_COLUMNS).unionByName(_versions(points))
-
-
 def upsert_aircraft_history(spark: SparkSession, clean: DataFrame, path: str) -> DataFrame:
-    """Merge the clean flights' snapshots into the version table stored at
-    ``path`` and return it. Snapshots already merged are skipped; the others
-    must be later than every merged one, as in a scheduled run."""
-    table = LoggedTable(spark, path, HISTORY_SCHEMA, ["aircraft_registration", "valid_from"])
-    last = table.merged_labels().agg(F.max("snapshot_id")).first()[0]
-    reps = representatives(clean)
-    if last is not None:
-        fresh = reps.join(table.merged_labels(), on="snapshot_id", how="left_anti")
-        if not fresh.where(F.col("snapshot_id") < F.lit(last)).isEmpty():
-            raise ValueError("snapshots older than the last merged one need a rebuild of "
-                             "the history; merge them into a new table")
-    return table.merge(reps, merge_history)
+    """Merge the clean flights' snapshots into the history stored at ``path`` and
+    return its versions. Snapshots already merged are skipped; the others may be
+    older than merged ones, as late snapshots are. The table keeps one point per
+    aircraft and snapshot, from which the versions are derived."""
+    table = LoggedTable(spark, path, POINT_SCHEMA, ["aircraft_registration", "snapshot_id"])
+    return aircraft_history(table.merge(representatives(clean), lambda points, new: (
+        points.unionByName(new.select(*POINT_SCHEMA.fieldNames())))))

@@ -31,19 +31,20 @@ BACKOFF = (
 
 
 def top_destination(known: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per key, the most frequent destination with its count and share."""
+    """Per key, the two most frequent destinations with their counts and shares,
+    best first: the second stands in where the first is the flight's own origin."""
     present = F.lit(True)
     for k in key:
         present = present & F.col(k).isNotNull()
     counts = (known.where(present)
               .groupBy(*key, "destination_airport").agg(F.count(F.lit(1)).alias("_n")))
     return (counts.groupBy(*key)
-            .agg(F.min(F.struct((-F.col("_n")).alias("neg"),
-                                F.col("destination_airport").alias("d"))).alias("_b"),
-                 F.sum("_n").alias("_total"))
-            .select(*key, F.col("_b.d").alias("predicted"),
-                    (-F.col("_b.neg")).alias("support"),
-                    ((-F.col("_b.neg")) / F.col("_total")).alias("confidence")))
+            .agg(F.slice(F.sort_array(F.collect_list(F.struct(
+                    (-F.col("_n")).alias("neg"), F.col("destination_airport").alias("d")))), 1, 2)
+                 .alias("_best"), F.sum("_n").alias("_total"))
+            .select(*key, F.transform("_best", lambda b: F.struct(
+                b["d"].alias("predicted"), (-b["neg"]).alias("support"),
+                (-b["neg"] / F.col("_total")).alias("confidence"))).alias("best")))
 
 
 def fit_and_predict(known: DataFrame, unknown: DataFrame) -> DataFrame:
@@ -53,10 +54,14 @@ def fit_and_predict(known: DataFrame, unknown: DataFrame) -> DataFrame:
     (all null when no table knows the row's keys)."""
     out = unknown
     for name, key in BACKOFF:
-        table = top_destination(known, key).select(
-            *key, F.struct(F.lit(name).alias("method"), "predicted", "support", "confidence")
-            .alias(f"_{name}"))
-        out = out.join(table, on=list(key), how="left")
+        table = top_destination(known, key).select(*key, F.col("best").alias("_best"))
+        elsewhere = F.get(F.filter("_best", lambda b: ~b["predicted"].eqNullSafe(
+            F.col("origin_airport"))), F.lit(0))
+        out = (out.join(table, on=list(key), how="left")
+               .withColumn(f"_{name}", F.when(elsewhere.isNotNull(), F.struct(
+                   F.lit(name).alias("method"), elsewhere["predicted"].alias("predicted"),
+                   elsewhere["support"].alias("support"),
+                   elsewhere["confidence"].alias("confidence")))).drop("_best"))
     choice = F.coalesce(*[F.col(f"_{name}") for name, _ in BACKOFF])
     return (out.withColumn("_choice", choice)
             .drop(*[f"_{name}" for name, _ in BACKOFF])

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.rows import (
-    distinct_by,
     first_n_per_group,
     first_per_key,
     keep_values,
@@ -55,12 +54,13 @@ def dedup_first(reports: DataFrame) -> DataFrame:
 def cap_per_type(reports: DataFrame, n: int = FEED_CAP, fleet: Sequence[str] = FLEET_TYPES
                  ) -> DataFrame:
     """The first ``n`` distinct in-fleet reports per snapshot and type, as
-    the feed's per-request cap returns them. Spark plans the rank filter as a
-    window group limit that trims every map task to ``n`` rows per group
-    before the shuffle."""
-    rows = distinct_by(in_fleet(reports, fleet).select("ingest_seq", "snapshot_id", "flight_id",
-                                                      "aircraft_code"), "ingest_seq")
-    ranked = first_n_per_group(rows, ["snapshot_id", "aircraft_code"], ["ingest_seq"], n)
+    the feed's per-request cap returns them."""
+    rows = in_fleet(reports, fleet).select("ingest_seq", "snapshot_id", "flight_id",
+                                           "aircraft_code").distinct()
+    # Ranges of arrivals first, so that a very large group is trimmed by many tasks.
+    parts = first_n_per_group(rows.withColumn("part", F.shiftright("ingest_seq", 20)),
+                              ["snapshot_id", "aircraft_code", "part"], ["ingest_seq"], n)
+    ranked = first_n_per_group(parts.drop("part", "rank"), ["snapshot_id", "aircraft_code"], ["ingest_seq"], n)
     return ranked.select("ingest_seq", "snapshot_id", "flight_id", "aircraft_code",
                          F.col("rank").cast("int").alias("rank"))
 
@@ -81,7 +81,7 @@ def quarantine_reports(reports: DataFrame, fleet: Sequence[str] = FLEET_TYPES) -
     back, rather than with a window, so a flight with a huge number of reports
     is split across tasks by AQE's skew-join handling.
     """
-    rows = sentinel_to_null(distinct_by(reports, "ingest_seq"))
+    rows = sentinel_to_null(reports.distinct())
     fleet_ok = F.col("aircraft_code").isin(list(fleet))
     firsts = (rows.where(fleet_ok).groupBy(*FLIGHT_KEY)
               .agg(F.min("ingest_seq").alias("_first_seq"))

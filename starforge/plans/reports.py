@@ -19,7 +19,7 @@ from starforge.functions.columns import (
     label_epoch_seconds,
     seconds_to_label,
 )
-from starforge.operators.rows import distinct_by, first_n_per_group
+from starforge.operators.rows import first_n_per_group
 from starforge.schemas import FLEET_TYPES, SNAPSHOT_INTERVAL_MINUTES
 
 SLOT_SECONDS = SNAPSHOT_INTERVAL_MINUTES * 60
@@ -74,15 +74,15 @@ def snapshot_staleness(clean: DataFrame, stale_after_s: int = 900) -> DataFrame:
 def count_flights(reports: DataFrame, fleet: Sequence[str] = FLEET_TYPES) -> DataFrame:
     """What the feed returned per requested type and snapshot, before any
     dedup by flight (exact repeated rows count once)."""
-    rows = distinct_by(reports.where(F.col("aircraft_code").isin(list(fleet)))
-                       .select("ingest_seq", "snapshot_id", "aircraft_code"), "ingest_seq")
+    rows = (reports.where(F.col("aircraft_code").isin(list(fleet)))
+            .select("ingest_seq", "snapshot_id", "aircraft_code").distinct())
     return rows.groupBy("snapshot_id", "aircraft_code").agg(_count().alias("flights"))
 
 
 def late_landings(reports: DataFrame, due_after_s: int = SLOT_SECONDS) -> DataFrame:
     """When each snapshot's reports landed, and whether they landed after the
     next run was due."""
-    rows = distinct_by(reports.select("ingest_seq", "snapshot_id", "received_at"), "ingest_seq")
+    rows = reports.select("ingest_seq", "snapshot_id", "received_at").distinct()
     out = (rows.groupBy("snapshot_id")
            .agg(_count().alias("reports"), F.min("received_at").alias("first_received_at"),
                 F.max("received_at").alias("last_received_at")))

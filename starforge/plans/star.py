@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 from starforge.functions.columns import calendar_parts, empty_to_null, marker_to_null
 from starforge.operators.numbering import sequential_ids, small_group_ids
 from starforge.operators.rows import (
-    distinct_by,
     first_per_key,
     first_value_per_key,
     keep_values,
@@ -83,7 +82,7 @@ def extract_snapshot(reports: DataFrame, details: DataFrame,
     missing markers as null, enriched with their flight details and tagged
     with the type they were requested under. Reports repeating a flight within
     a snapshot are all kept."""
-    rows = distinct_by(in_fleet(reports, fleet), "ingest_seq")
+    rows = in_fleet(reports, fleet).distinct()
     rows = nullify_marker(rows, REPORT_STRING_COLUMNS, MISSING_MARKER)
     rows = enrich_details(rows, details).withColumn("aircraft_type", F.col("aircraft_code"))
     return rows.select(
@@ -95,19 +94,24 @@ def extract_snapshot(reports: DataFrame, details: DataFrame,
 
 # ------------------------------------------------------------------ clean ---
 
-def clean_flights(reports: DataFrame, details: DataFrame,
-                  fleet: Sequence[str] = FLEET_TYPES) -> DataFrame:
-    """The shared clean snapshot.
+def clean_rows(reports: DataFrame, fleet: Sequence[str] = FLEET_TYPES) -> DataFrame:
+    """The rows of the clean snapshot without ids and details, in one scan.
 
     In-fleet reports with missing markers as null; per (snapshot, flight) only
     the first arriving report survives, and it is then dropped when it has no
     registration, so such a flight is lost even if a later report has one.
-    Survivors are numbered 0..n-1 per snapshot in arrival order and carry the
-    model and country of their first detail result.
     """
     rows = nullify_marker(in_fleet(reports, fleet), REPORT_STRING_COLUMNS, MISSING_MARKER)
     rows = first_per_key(rows, FLIGHT_KEY, ["ingest_seq"])
-    rows = rows.where(F.col("aircraft_registration").isNotNull())
+    return rows.where(F.col("aircraft_registration").isNotNull())
+
+
+def clean_flights(reports: DataFrame, details: DataFrame,
+                  fleet: Sequence[str] = FLEET_TYPES) -> DataFrame:
+    """The shared clean snapshot: ``clean_rows``, numbered 0..n-1 per snapshot in
+    arrival order, with the model and country of their first detail result.
+    """
+    rows = clean_rows(reports, fleet)
     enriched = enrich_details(rows, details)
     # The detail join keeps every row, so the ids' bucket counts come from the
     # narrower frame before it.

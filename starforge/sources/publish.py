@@ -34,6 +34,7 @@ MARKER_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("row_count", T.LongType()),
     T.StructField("status", T.StringType()),
+    T.StructField("fingerprint", T.StringType()),
     T.StructField("snapshot_id", T.StringType()),
 ])
 
@@ -76,12 +77,13 @@ class SnapshotPublisher:
         return f"{self.root}/_completion"
 
     def markers(self) -> DataFrame:
-        """All markers: ``snapshot_id, table_name, row_count, status``."""
+        """All markers: ``snapshot_id, table_name, row_count, status,
+        fingerprint``."""
         try:
             df = self.spark.read.options(**READ_OPTIONS).schema(MARKER_SCHEMA).csv(self.marker_path)
         except AnalysisException:
             df = self.spark.createDataFrame([], MARKER_SCHEMA)
-        return df.select("snapshot_id", "table_name", "row_count", "status")
+        return df.select("snapshot_id", "table_name", "row_count", "status", "fingerprint")
 
     def completed(self) -> DataFrame:
         """Row counts of completely published snapshots:
@@ -90,35 +92,36 @@ class SnapshotPublisher:
                 .select("snapshot_id", "table_name", "row_count"))
 
     def completed_labels(self) -> DataFrame:
-        """Snapshots whose marker is complete for every table."""
-        return (self.completed().groupBy("snapshot_id")
+        """Snapshots whose marker is complete for every table, with the
+        ``fingerprint`` of the input they were built from."""
+        return (self.markers().where(F.col("status") == COMPLETE)
+                .groupBy("snapshot_id", "fingerprint")
                 .agg(F.count_distinct("table_name").alias("_n"))
-                .where(F.col("_n") == len(self.tables)).select("snapshot_id"))
+                .where(F.col("_n") == len(self.tables)).select("snapshot_id", "fingerprint"))
 
     def _write_markers(self, markers: DataFrame) -> None:
-        (by_snapshot(markers.select("table_name", "row_count", "status", "snapshot_id"), None)
+        (by_snapshot(markers.select("table_name", "row_count", "status", "fingerprint", "snapshot_id"), None)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .options(**WRITE_OPTIONS).partitionBy("snapshot_id").csv(self.marker_path))
 
     def publish(self, tables: Mapping[str, DataFrame], counts: DataFrame) -> None:
         """Publish ``tables`` for the snapshots listed in ``counts``
-        (``snapshot_id, table_name, row_count``, one row per snapshot and
-        table, zero counts included)."""
+        (``snapshot_id, table_name, row_count, fingerprint``, one row per
+        snapshot and table, zero counts included)."""
         counts = counts.cache()
         self._write_markers(counts.select(
             "snapshot_id", "table_name", F.lit(None).cast("long").alias("row_count"),
-            F.lit(PUBLISHING).alias("status")).distinct())
+            F.lit(PUBLISHING).alias("status"), "fingerprint").distinct())
         for name in self.tables:
             write_csv(by_snapshot(tables[name], SPLIT_COLUMNS.get(name)),
                       self.table_path(name), partition_by="snapshot_id")
-        empty = (counts.where(F.col("row_count") == 0).select("snapshot_id", "table_name")
-                 .collect())
-        for row in empty:
-            # Few snapshots have an empty table; each gets a header-only file.
-            schema = T.StructType([f for f in STAR_SCHEMAS[row.table_name].fields
-                                   if f.name != "snapshot_id"])
-            target = f"{self.table_path(row.table_name)}/snapshot_id={row.snapshot_id}"
-            write_csv(self.spark.createDataFrame([], schema).coalesce(1), target)
+        for name in self.tables:
+            # A snapshot with an empty table gets a file with nothing but the header.
+            columns = [f.name for f in STAR_SCHEMAS[name].fields if f.name != "snapshot_id"]
+            empty = counts.where((F.col("row_count") == 0) & (F.col("table_name") == name))
+            (by_snapshot(empty.select(F.lit(",".join(columns)).alias("value"), "snapshot_id"), None)
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("snapshot_id").text(self.table_path(name)))
         self._write_markers(counts.withColumn("status", F.lit(COMPLETE)))
         counts.unpersist()
 

@@ -46,6 +46,16 @@ def _read_landed(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     raise ValueError(f"unsupported landed format: {fmt}")
 
 
+def only_snapshots(df: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``snapshot_id`` is in ``labels``.
+
+    The range of the labels, two scalars, also filters the scan, where it skips
+    partitions and row groups that a join could not."""
+    low, high = labels.agg(F.min("snapshot_id"), F.max("snapshot_id")).first()
+    return (df.where(F.col("snapshot_id").between(F.lit(low), F.lit(high)))
+            .join(labels.select("snapshot_id").distinct(), on="snapshot_id", how="left_semi"))
+
+
 @dataclass
 class Conformed:
     """Rows that fit the declared schema, and the quarantine of those that do not."""
@@ -58,28 +68,29 @@ def conform(df: DataFrame, schema: T.StructType) -> Conformed:
     """Bind ``df`` to ``schema`` by column name.
 
     A declared column missing from the input is null. A value that is present
-    but cannot be cast to its declared type sends the whole record to the
-    quarantine, together with the names of the columns that failed.
+    but does not survive the cast to its declared type (text that is no number,
+    a fraction in a column of whole numbers) sends the whole record to the
+    quarantine, which keeps all values as text and names the failed columns.
     """
     present = {c.lower(): c for c in df.columns}
-    casts, failures = {}, []
+    typed, texts, failures = [], [], []
     for field in schema.fields:
         src = present.get(field.name.lower())
-        if src is None:
-            casts[field.name] = F.lit(None).cast(field.dataType)
-            continue
-        raw = F.col(f"`{src}`")
-        cast = raw.try_cast(field.dataType)
-        casts[field.name] = cast
-        failures.append(F.when(raw.isNotNull() & cast.isNull(), F.lit(field.name)))
-    typed = df.select(*[casts[f.name].alias(f.name) for f in schema.fields],
-                      F.array_compact(F.array(*failures)).alias("_bad")
-                      if failures else F.array().cast("array<string>").alias("_bad"))
-    good = typed.where(F.size("_bad") == 0).drop("_bad")
-    bad = (typed.where(F.size("_bad") > 0)
-           .withColumn("reason", F.concat(F.lit("type_mismatch:"), F.array_join("_bad", ",")))
-           .drop("_bad"))
-    return Conformed(good, bad)
+        raw = F.col(f"`{src}`") if src else F.lit(None)
+        typed.append(raw.try_cast(field.dataType).alias(field.name))
+        texts.append(raw.cast("string").alias(field.name))
+        if src:
+            kind = df.schema[src].dataType
+            back = raw.try_cast(field.dataType)
+            if isinstance(kind, T.NumericType) and isinstance(field.dataType, T.NumericType):
+                lost = ~back.cast(kind).eqNullSafe(raw)
+            else:
+                lost = raw.isNotNull() & back.isNull()
+            failures.append(F.when(lost, F.lit(field.name)))
+    failed = F.array_compact(F.array(*failures)) if failures else F.array().cast("array<string>")
+    reason = F.concat(F.lit("type_mismatch:"), F.array_join(failed, ","))
+    return Conformed(df.where(F.size(failed) == 0).select(*typed),
+                     df.where(F.size(failed) > 0).select(*texts, reason.alias("reason")))
 
 
 def scan_positions(spark: SparkSession, path: str, fmt: str = "parquet") -> Conformed:

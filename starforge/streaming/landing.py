@@ -3,7 +3,7 @@
 Every micro-batch appends the reports it brings that no earlier batch landed
 (one row per ``ingest_seq``) to a Parquet table partitioned by
 ``snapshot_id`` and batch id. The table is the stream's memory of what it has
-seen: the check reads only the partitions of the snapshots in the batch, and
+seen: the check reads only partitions between the first and last snapshot of the batch, and
 only rows of earlier batches, so re-running a batch after a failure finds the
 same new rows and overwrites its own partitions. Nothing is kept in executor
 memory between batches, and state grows on the shared file system, not in a
@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from starforge.schemas import REPORT_SCHEMA
 from starforge.session import materialize
 from starforge.sources.publish import by_snapshot
+from starforge.sources.tables import only_snapshots
 
 BATCH_COL = "_batch"
 
@@ -58,8 +59,8 @@ def land_new_reports(batch: DataFrame, batch_id: int, table: str) -> DataFrame:
     spark = batch.sparkSession
     rows = batch.dropDuplicates(["ingest_seq"])
     touched = rows.select("snapshot_id").distinct()
-    earlier = (read_landed(spark, table).where(F.col(BATCH_COL) < batch_id)
-               .join(touched, on="snapshot_id", how="left_semi")
+    earlier = (only_snapshots(read_landed(spark, table), touched)
+               .where(F.col(BATCH_COL) < batch_id)
                .select("snapshot_id", "ingest_seq"))
     new = (rows.join(earlier, on=["snapshot_id", "ingest_seq"], how="left_anti")
            .withColumn(BATCH_COL, F.lit(batch_id).cast("long")))

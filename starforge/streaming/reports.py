@@ -23,15 +23,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.functions.columns import marker_to_null
-from starforge.operators.rows import first_per_key
-from starforge.schemas import FLEET_TYPES, MISSING_MARKER, REPORT_STRING_COLUMNS
-from starforge.session import materialize
+from starforge.operators.versions import VersionedTable
+from starforge.plans.star import clean_rows
+from starforge.schemas import FLEET_TYPES, MISSING_MARKER
+from starforge.sources.tables import only_snapshots
 from starforge.streaming.landing import (
     BATCH_COL,
     land_new_reports,
     landed_reports,
-    read_landed,
     report_stream,
 )
 
@@ -91,7 +90,7 @@ def stream_flight_counts(spark: SparkSession, source: str, root: str,
     def on_batch(df: DataFrame, batch_id: int) -> None:
         new = land_new_reports(df, batch_id, table)
         touched = new.select("snapshot_id").distinct()
-        rows = landed_reports(spark, table).join(touched, on="snapshot_id", how="left_semi")
+        rows = only_snapshots(landed_reports(spark, table), touched)
         fresh = (rows.where(F.col("aircraft_code").isin(list(fleet)))
                  .groupBy("snapshot_id", "aircraft_code")
                  .agg(F.count_distinct("flight_id").alias("flights")))
@@ -140,15 +139,6 @@ LATEST_SCHEMA = ("aircraft_registration string, snapshot_id string, flight_id st
                  "ingest_seq long")
 
 
-def clean_firsts(reports: DataFrame, fleet: Sequence[str] = FLEET_TYPES) -> DataFrame:
-    """The clean rows of landed reports: the first in-fleet report of every
-    flight and snapshot, kept when it has a registration."""
-    rows = reports.where(F.col("aircraft_code").isin(list(fleet))).withColumns(
-        {c: marker_to_null(c, MISSING_MARKER) for c in REPORT_STRING_COLUMNS})
-    firsts = first_per_key(rows, ["snapshot_id", "flight_id"], ["ingest_seq"])
-    return firsts.where(F.col("aircraft_registration").isNotNull())
-
-
 def latest_rows(rows: DataFrame) -> DataFrame:
     """Per aircraft the row with the largest time (null times lowest), then
     the later snapshot, then the higher ingest_seq."""
@@ -167,15 +157,17 @@ def stream_latest_positions(spark: SparkSession, source: str, root: str,
     batch: the clean rows of the snapshots a batch touched compete with the
     stored row of their aircraft, so an older snapshot landing late never
     replaces a newer position."""
-    table, latest = f"{root}/reports", f"{root}/latest_positions"
+    table = f"{root}/reports"
+    latest = VersionedTable(spark, f"{root}/latest_positions", LATEST_SCHEMA)
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         new = land_new_reports(df, batch_id, table)
         touched = new.select("snapshot_id").distinct()
-        rows = landed_reports(spark, table).join(touched, on="snapshot_id", how="left_semi")
-        candidates = clean_firsts(rows, fleet).select(*[c.split()[0] for c in
+        rows = only_snapshots(landed_reports(spark, table), touched)
+        candidates = clean_rows(rows, fleet).select(*[c.split()[0] for c in
                                                         LATEST_SCHEMA.split(", ")])
-        current = _read_or_empty(spark, latest, LATEST_SCHEMA)
+        # Of an earlier batch: a batch that is run again starts from the same table.
+        current = latest.read(below=batch_id)
         # A stored row from a touched snapshot that is no longer that flight's
         # clean first report was displaced by an earlier report landing late;
         # its aircraft is then recomputed from every landed report.
@@ -186,17 +178,12 @@ def stream_latest_positions(spark: SparkSession, source: str, root: str,
             merged = latest_rows(current.unionByName(candidates))
         else:
             redo = stale.select("aircraft_registration").distinct()
-            again = (clean_firsts(landed_reports(spark, table), fleet)
+            again = (clean_rows(landed_reports(spark, table), fleet)
                      .join(redo, on="aircraft_registration", how="left_semi")
                      .select(*candidates.columns))
             kept = current.join(redo, on="aircraft_registration", how="left_anti")
             merged = latest_rows(kept.unionByName(candidates).unionByName(again))
-        materialize(merged, "latest").write.mode("overwrite").parquet(latest)
+        latest.commit(latest.write(merged), batch_id)
 
     run_stream(spark, source, f"{root}/_checkpoint", on_batch, max_files_per_trigger)
-    return _read_or_empty(spark, latest, LATEST_SCHEMA).drop("ingest_seq")
-
-
-def landed(spark: SparkSession, root: str) -> DataFrame:
-    """The reports a stream job under ``root`` has landed so far."""
-    return read_landed(spark, f"{root}/reports").drop(BATCH_COL)
+    return latest.read().drop("ingest_seq")

@@ -11,6 +11,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starforge.operators.graph import connected_components
+from starforge.operators.versions import VersionedTable
 from starforge.plans import history, imputation, network, sketches
 from starforge.plans.star import airline_names, clean_flights
 from starforge.sources.tables import Inputs
@@ -59,19 +61,36 @@ def test_airlines_seen_merge_laws(spark, small_dir, clean):
     assert _rows(out, ["airline_iata", "snapshots"]) == full
 
 
-def test_history_merged_in_order_equals_one_pass(spark, clean):
+def test_history_merged_in_any_order_equals_one_pass(spark, clean):
     cols = list(history.HISTORY_COLUMNS)
     whole = _rows(history.aircraft_history(history.representatives(clean)), cols)
     labels = _labels(clean)
     path = tempfile.mkdtemp(prefix="run-hist-") + "/t"
-    for part in (labels[:4], labels[4:9], labels[9:]):
+    for part in (labels[4:9], labels[9:], labels[:4]):
         out = history.upsert_aircraft_history(spark, clean.where(F.col("snapshot_id").isin(part)),
                                               path)
     assert _rows(out, cols) == whole
-    with pytest.raises(ValueError):
-        late = clean.where(F.col("snapshot_id") == labels[0]).withColumn(
-            "snapshot_id", F.lit(labels[0][:-1] + "1"))
-        history.upsert_aircraft_history(spark, late, path)
+
+
+def test_merge_stopped_before_its_commit_is_repeated(spark, clean, monkeypatch):
+    labels = _labels(clean)
+    path = tempfile.mkdtemp(prefix="run-reg-") + "/t"
+    history.upsert_aircraft_registry(spark, clean.where(F.col("snapshot_id") == labels[0]), path)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(VersionedTable, "commit", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            history.upsert_aircraft_registry(spark, clean, path)
+    out = history.upsert_aircraft_registry(
+        spark, clean.where(F.col("snapshot_id") != labels[0]), path)
+    fresh = history.upsert_aircraft_registry(spark, clean, path + "-fresh")
+    assert _rows(out, out.columns) == _rows(fresh, out.columns)
+
+
+def test_long_path_is_one_component(spark):
+    n = 300
+    edges = spark.range(n - 1).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    labels = connected_components(spark.range(n).withColumnRenamed("id", "v"), edges)
+    assert labels.where("component = 0").count() == n
 
 
 def _edges(clean):
@@ -188,3 +207,9 @@ def test_daily_sketches_merge_over_days(clean):
     assert merged.keys() == exact.keys()
     for code, n in exact.items():
         assert merged[code] == n if n <= 100 else abs(merged[code] - n) <= 0.06 * n
+
+
+def test_no_prediction_is_the_flight_s_own_origin(clean):
+    found = imputation.impute_missing_destination(clean)
+    assert found.where("predicted_destination IS NOT NULL").count() > 0
+    assert found.where("predicted_destination = origin_airport").isEmpty()

@@ -7,9 +7,10 @@ import glob
 import os
 import tempfile
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starforge.plans.etl import backfill_snapshots, publish_labels, snapshot_etl
+from starforge.plans.etl import backfill_snapshots, export_airports_csv, publish_labels, snapshot_etl
 from starforge.schemas import PUBLISH_ORDER, REPORT_SCHEMA
 from starforge.sources.csv import read_csv, write_csv
 from starforge.sources.publish import SnapshotPublisher
@@ -45,6 +46,38 @@ def test_rerun_is_idempotent_and_resumes(spark, small_dir):
     assert fact.count() == sum(v for (s, t), v in counts.items() if t == "flights_fact")
 
 
+def test_changed_snapshots_are_published_again(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="run-pub-")
+    whole = Inputs.load(spark, small_dir)
+    labels = sorted(r[0] for r in whole.reports.select("snapshot_id").distinct().collect())[:3]
+    some = Inputs(whole.reports.where(F.col("snapshot_id").isin(labels)),
+                  whole.details.where(F.col("snapshot_id").isin(labels)),
+                  whole.airlines, whole.airports)
+    # At first, half of one snapshot's reports and none of another's details have landed.
+    early = Inputs(some.reports.where((F.col("snapshot_id") != labels[0])
+                                      | (F.col("ingest_seq") % 2 == 0)),
+                   some.details.where(F.col("snapshot_id") != labels[1]), some.airlines, some.airports)
+    snapshot_etl(spark, early, out)
+    unchanged = {p: t for p, t in _files(out).items() if labels[2] in p}
+    again = sorted(map(tuple, snapshot_etl(spark, some, out).collect()))
+    fresh = tempfile.mkdtemp(prefix="run-pub-")
+    assert again == sorted(map(tuple, snapshot_etl(spark, some, fresh).collect()))
+    tables = [SnapshotPublisher(spark, root).read_table("aircrafts_dim") for root in (out, fresh)]
+    assert tables[0].exceptAll(tables[1]).isEmpty() and tables[1].exceptAll(tables[0]).isEmpty()
+    assert {p: t for p, t in _files(out).items() if labels[2] in p} == unchanged
+
+
+def test_export_returns_only_the_snapshots_it_wrote(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="run-csv-") + "/airports"
+    whole = Inputs.load(spark, small_dir)
+    labels = sorted(r[0] for r in whole.reports.select("snapshot_id").distinct().collect())
+    for some in (labels[:2], labels[1:2]):
+        rows = export_airports_csv(spark, Inputs(
+            whole.reports.where(F.col("snapshot_id").isin(some)), whole.details,
+            whole.airlines, whole.airports), out)
+        assert sorted(r[0] for r in rows.select("snapshot_id").distinct().collect()) == some
+
+
 def test_backfill_replaces_only_its_range(spark, small_dir):
     out = tempfile.mkdtemp(prefix="run-pub-")
     inputs = Inputs.load(spark, small_dir)

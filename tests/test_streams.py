@@ -10,7 +10,9 @@ import tempfile
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from starforge.operators.versions import VersionedTable
 from starforge.plans.etl import snapshot_etl
 from starforge.plans.reports import count_flights, latest_position_per_aircraft
 from starforge.plans.star import clean_flights
@@ -138,3 +140,20 @@ def test_latest_positions_handle_a_displaced_first_report(spark):
         out = streams.stream_latest_positions(spark, f"{folder}/part-*", root)
     (row,) = out.collect()
     assert (row.latitude, row.time) == (2.0, 1704067000)
+
+
+def test_latest_positions_survive_a_stop_before_the_commit(spark, small_dir, landing, monkeypatch):
+    root = tempfile.mkdtemp(prefix="run-stream-")
+    staged, files = _stage(landing, FILES + 1)
+    _link(files[:2])
+    streams.stream_latest_positions(spark, staged, root)
+    _link(files)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(VersionedTable, "commit", lambda *a: 1 / 0)
+        with pytest.raises(StreamingQueryException):
+            streams.stream_latest_positions(spark, staged, root)
+    live = streams.stream_latest_positions(spark, staged, root)
+    i = Inputs.load(spark, small_dir)
+    want = latest_position_per_aircraft(clean_flights(i.reports, i.details))
+    cols = ["aircraft_registration", "snapshot_id", "flight_id", "time"]
+    assert _rows(live, cols) == _rows(want, cols)
