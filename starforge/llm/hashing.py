@@ -20,10 +20,16 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
 
 
 def run_hashes(values: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit hash of each run of ``length`` values, of which there may be none."""
-    n = max(0, len(values) - length + 1)
-    out = np.zeros(n, np.uint64)
-    for i in range(length):
-        out = (out ^ (out >> np.uint64(29))) * _MIX[0] + values[i:i + n]
+    """A 64-bit hash of each run of ``length`` values, of which there may be none.
+
+    Two neighbouring or overlapping runs give one of up to twice their length.
+    """
+    if len(values) < length:
+        return np.zeros(0, np.uint64)
+    out, width = values, 1
+    while width < length:
+        step = min(width, length - width)
+        out = (out[:-step] ^ (out[:-step] >> np.uint64(29))) * _MIX[0] + out[step:]
+        width += step
     out = (out ^ (out >> np.uint64(32))) * _MIX[1]
     return out ^ (out >> np.uint64(29))

@@ -21,10 +21,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starforge.llm.hashing import word_hashes
+
 #: Places of one mark beyond which its windows are dealt out one by one.
 COMMON = 20_000
 #: Bytes of extracts that a task compares at a time, if whole groups allow it.
 BATCH_BYTES = 8_000_000
+#: Rows that a task collects from several documents before it passes them on.
+BATCH_ROWS = 50_000
 
 
 @dataclass(frozen=True)
@@ -67,6 +71,24 @@ def marked_runs(grams: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray, n
     return least[first].view(np.int64), first, np.minimum(first + span, ends[run])
 
 
+def in_frames(pieces: Iterator[tuple], names: list[str]) -> Iterator[pd.DataFrame]:
+    """Rows of many documents in few frames. A piece is a ``doc_id`` and its columns."""
+    def frame(waiting: list[tuple]) -> pd.DataFrame:
+        ids, *columns = zip(*waiting, strict=True)
+        return pd.DataFrame({"doc_id": np.repeat(ids, list(map(len, columns[0]))),
+                             **dict(zip(names, map(np.concatenate, columns), strict=True))})
+
+    waiting, rows = [], 0
+    for piece in pieces:
+        waiting.append(piece)
+        rows += len(piece[1])
+        if rows >= BATCH_ROWS:
+            yield frame(waiting)
+            waiting, rows = [], 0
+    if waiting:
+        yield frame(waiting)
+
+
 def repeated_windows(texts: DataFrame, units: Units) -> DataFrame:
     """``doc_id`` and ``starts``: the windows of each document that occur earlier.
 
@@ -79,37 +101,59 @@ def repeated_windows(texts: DataFrame, units: Units) -> DataFrame:
     def runs(text: str | None):
         read = units.read(text)
         grams = units.grams(read)
-        return (read, *marked_runs(grams, span)) if len(grams) >= span else None
+        return (read, grams, *marked_runs(grams, span)) if len(grams) >= span else None
+
+    def marks_of(doc_id: int, text: str | None) -> Iterator[tuple]:
+        if found := runs(text):
+            grams, mark = found[1].view(np.int64), np.unique(found[2])
+            times = np.ones(len(mark), np.int64)
+            if units.inside:
+                # Equal windows have the marked gram in one place each, even if they are
+                # neighbours with one mark.
+                at = np.minimum(np.searchsorted(mark, grams), len(mark) - 1)
+                times = np.bincount(at[mark[at] == grams], minlength=len(mark))
+            yield doc_id, mark, times
+
+    def extracts_of(doc_id: int, text: str | None, shared: np.ndarray | None,
+                    common: np.ndarray | None) -> Iterator[tuple]:
+        if shared is None:
+            return
+        read, _, mark, first, end = runs(text)
+        keep = np.isin(mark, shared)
+        mark, first, end = mark[keep], first[keep], end[keep]
+        if len(common):  # one window each, marked by their content alone
+            many = np.isin(mark, common)
+            alone = np.concatenate([first[:0], *map(np.arange, first[many], end[many])])
+            mark = np.concatenate([mark[~many], np.zeros(len(alone), np.int64)])
+            first = np.concatenate([first[~many], alone])
+            end = np.concatenate([end[~many], alone + 1])
+        found = [units.extract(read, a, b + units.window - 1)
+                 for a, b in zip(first.tolist(), end.tolist(), strict=True)]
+        yield doc_id, mark, first, end - first, np.array(found, dtype=object)
+
+    def each(frames: Iterator[pd.DataFrame], rows_of: Callable[..., Iterator[tuple]]
+             ) -> Iterator[tuple]:
+        for frame in frames:
+            for row in frame.itertuples(index=False):
+                yield from rows_of(*row)
 
     def marks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for doc_id, text in zip(frame["doc_id"], frame["text"], strict=True):
-                if found := runs(text):
-                    # Equal windows have the marked gram in one place each, even if
-                    # they are neighbours with one mark.
-                    grams = units.grams(found[0]).view(np.int64) if units.inside else found[1]
-                    mark, times = np.unique(grams[np.isin(grams, found[1])], return_counts=True)
-                    yield pd.DataFrame({"mark": mark, "doc_id": doc_id, "times": times})
+        return in_frames(each(frames, marks_of), ["mark", "times"])
 
     def extracts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for doc_id, text, shared, common in zip(
-                    frame["doc_id"], frame["text"], frame["shared"], frame["common"], strict=True):
-                if shared is None:
-                    continue
-                read, mark, first, end = runs(text)
-                keep = np.isin(mark, shared)
-                mark, first, end = mark[keep], first[keep], end[keep]
-                if len(common):  # one window each, marked by their content alone
-                    many = np.isin(mark, common)
-                    alone = np.concatenate([first[:0], *map(np.arange, first[many], end[many])])
-                    mark = np.concatenate([mark[~many], np.zeros(len(alone), np.int64)])
-                    first = np.concatenate([first[~many], alone])
-                    end = np.concatenate([end[~many], alone + 1])
-                yield pd.DataFrame({
-                    "mark": mark, "doc_id": doc_id, "start": first, "windows": end - first,
-                    "extract": [units.extract(read, a, b + units.window - 1)
-                                for a, b in zip(first.tolist(), end.tolist(), strict=True)]})
+        for rows in in_frames(each(frames, extracts_of), ["mark", "start", "windows", "extract"]):
+            key = word_hashes(rows["extract"].tolist()).view(np.int64)
+            yield rows.assign(key=key, mark=np.where(rows["mark"] == 0, key, rows["mark"]))
+
+    def places(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in extracts(frames):
+            yield rows[["mark", "key", "doc_id", "start"]]
+
+    def contents(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Each extract with its first place, equal ones merged before they move."""
+        for rows in extracts(frames):
+            yield (rows.sort_values(["doc_id", "start"]).drop_duplicates(["mark", "key"])
+                   [["mark", "key", "windows", "extract", "doc_id", "start"]])
 
     def first_places(rows: pd.DataFrame) -> pd.DataFrame:
         windows = rows["windows"].to_numpy()
@@ -148,15 +192,15 @@ def repeated_windows(texts: DataFrame, units: Units) -> DataFrame:
               .agg(F.collect_list("mark").alias("shared"),
                    F.collect_list(F.when(F.col("uses") > COMMON, F.col("mark"))).alias("common")))
     # A left join, so that this and the caller's join can use the same shuffled texts.
-    found = (texts.join(shared, "doc_id", "left").mapInPandas(
-                extracts, "mark long, doc_id long, start long, windows long, extract binary")
-             .withColumn("key", F.xxhash64("extract"))
-             .withColumn("mark", F.when(F.col("mark") == 0, F.col("key")).otherwise(F.col("mark"))))
-    distinct = (found.groupBy("mark", "key", "windows", "extract")
+    found = texts.join(shared, "doc_id", "left")
+    # Extracts move once, by mark; the rest of the merging happens where they arrive.
+    distinct = (found.mapInPandas(contents, "mark long, key long, windows long, extract binary, "
+                                            "doc_id long, start long")
+                .repartition("mark").groupBy("mark", "key", "windows", "extract")
                 .agg(F.min(F.struct("doc_id", "start")).alias("first"))
                 .select("mark", "key", "windows", "extract", F.col("first.doc_id").alias("first_doc"),
                         F.col("first.start").alias("first_start")))
-    firsts = (distinct.repartition("mark").sortWithinPartitions("mark").mapInPandas(
+    firsts = (distinct.sortWithinPartitions("mark").mapInPandas(
         resolve, "mark long, key long, docs array<long>, places array<long>"))
 
     window = F.posexplode(F.arrays_zip("docs", "places")).alias("nth", "first")
@@ -164,7 +208,8 @@ def repeated_windows(texts: DataFrame, units: Units) -> DataFrame:
     earlier = F.col("first.docs") < F.col("doc_id")
     if units.inside:
         earlier = earlier | (F.col("first.places") < here)
-    return (found.select("mark", "key", "doc_id", "start").join(firsts, ["mark", "key"])
+    return (found.mapInPandas(places, "mark long, key long, doc_id long, start long")
+            .join(firsts, ["mark", "key"])
             .select("doc_id", "start", window).where(earlier)
             .groupBy("doc_id").agg(F.collect_list(here).alias("starts")))
 
