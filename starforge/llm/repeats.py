@@ -25,8 +25,9 @@ from starforge.llm.hashing import word_hashes
 
 #: Places of one mark beyond which its windows are dealt out one by one.
 COMMON = 20_000
-#: Bytes of extracts that a task compares at a time, if whole groups allow it.
-BATCH_BYTES = 8_000_000
+#: Bytes of extracts that a task compares at a time, if whole groups allow it. Sorting is
+#: fastest while its tables fit into the processor's cache.
+BATCH_BYTES = 1_000_000
 #: Rows that a task collects from several documents before it passes them on.
 BATCH_ROWS = 50_000
 
@@ -90,7 +91,9 @@ def in_frames(pieces: Iterator[tuple], names: list[str]) -> Iterator[pd.DataFram
 
 
 def repeated_windows(texts: DataFrame, units: Units) -> DataFrame:
-    """``doc_id`` and ``starts``: the windows of each document that occur earlier.
+    """The windows of each document that occur earlier: ``doc_id, starts, counts``.
+
+    Each start is that of a run of as many neighbouring windows as the count beside it says.
 
     ``texts`` has ``doc_id`` (a whole number, distinct) and ``text``. Earlier means in a
     document with a smaller id or, if ``units.inside``, before in the same document.
@@ -152,23 +155,32 @@ def repeated_windows(texts: DataFrame, units: Units) -> DataFrame:
     def contents(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Each extract with its first place, equal ones merged before they move."""
         for rows in extracts(frames):
+            rows["alone"] = ~rows.duplicated(["mark", "key"], keep=False)
             yield (rows.sort_values(["doc_id", "start"]).drop_duplicates(["mark", "key"])
-                   [["mark", "key", "windows", "extract", "doc_id", "start"]])
+                   [["mark", "key", "windows", "extract", "alone", "doc_id", "start"]])
 
     def first_places(rows: pd.DataFrame) -> pd.DataFrame:
+        """Runs of windows of each extract whose first places are neighbours too."""
         windows = rows["windows"].to_numpy()
         ends = np.cumsum(windows)
-        offset = np.arange(ends[-1]) - np.repeat(ends - windows, windows)
-        doc = np.repeat(rows["first_doc"].to_numpy(), windows)
-        place = np.repeat(rows["first_start"].to_numpy(), windows) + offset
+        row = np.repeat(np.arange(len(rows)), windows)
+        nth = np.arange(ends[-1]) - (ends - windows)[row]
+        doc, place = rows["first_doc"].to_numpy()[row], rows["first_start"].to_numpy()[row] + nth
         kind = units.classes(rows["extract"].tolist())
         order = np.lexsort((place, doc, kind))
         new = np.concatenate([[True], np.diff(kind[order]) != 0])
         first = np.empty_like(order)
         first[order] = order[np.flatnonzero(new)][np.cumsum(new) - 1]
-        return pd.DataFrame({"mark": rows["mark"], "key": rows["key"],
-                             "docs": np.split(doc[first], ends[:-1]),
-                             "places": np.split(place[first], ends[:-1])})
+        # An extract with one place says nothing about windows that are first there.
+        says = (first != np.arange(len(first))) | ~rows["alone"].to_numpy()[row]
+        doc, place = doc[first], place[first]
+        follows = (nth[1:] > 0) & says[:-1] & (doc[1:] == doc[:-1]) & (place[1:] == place[:-1] + 1)
+        heads = np.flatnonzero(says & ~np.concatenate([[False], follows]))
+        stops = np.flatnonzero(says & ~np.concatenate([follows & says[1:], [False]]))
+        return pd.DataFrame({
+            "mark": rows["mark"].to_numpy()[row[heads]], "key": rows["key"].to_numpy()[row[heads]],
+            "nth": nth[heads], "count": stops - heads + 1,
+            "first_doc": doc[heads], "first_start": place[heads]})
 
     def resolve(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting, size = [], 0
@@ -195,29 +207,32 @@ def repeated_windows(texts: DataFrame, units: Units) -> DataFrame:
     found = texts.join(shared, "doc_id", "left")
     # Extracts move once, by mark; the rest of the merging happens where they arrive.
     distinct = (found.mapInPandas(contents, "mark long, key long, windows long, extract binary, "
-                                            "doc_id long, start long")
+                                            "alone boolean, doc_id long, start long")
                 .repartition("mark").groupBy("mark", "key", "windows", "extract")
-                .agg(F.min(F.struct("doc_id", "start")).alias("first"))
-                .select("mark", "key", "windows", "extract", F.col("first.doc_id").alias("first_doc"),
+                .agg(F.min(F.struct("doc_id", "start")).alias("first"),
+                     (F.every("alone") & (F.count(F.lit(1)) == 1)).alias("alone"))
+                .select("mark", "key", "windows", "extract", "alone",
+                        F.col("first.doc_id").alias("first_doc"),
                         F.col("first.start").alias("first_start")))
     firsts = (distinct.sortWithinPartitions("mark").mapInPandas(
-        resolve, "mark long, key long, docs array<long>, places array<long>"))
+        resolve, "mark long, key long, nth long, count long, first_doc long, first_start long"))
 
-    window = F.posexplode(F.arrays_zip("docs", "places")).alias("nth", "first")
     here = F.col("start") + F.col("nth")
-    earlier = F.col("first.docs") < F.col("doc_id")
+    earlier = F.col("first_doc") < F.col("doc_id")
     if units.inside:
-        earlier = earlier | (F.col("first.places") < here)
+        earlier = earlier | (F.col("first_start") < here)
     return (found.mapInPandas(places, "mark long, key long, doc_id long, start long")
-            .join(firsts, ["mark", "key"])
-            .select("doc_id", "start", window).where(earlier)
-            .groupBy("doc_id").agg(F.collect_list(here).alias("starts")))
+            .join(firsts, ["mark", "key"]).where(earlier)
+            .groupBy("doc_id").agg(F.collect_list(F.struct(here.alias("start"), "count")).alias("runs"))
+            .select("doc_id", F.col("runs.start").alias("starts"),
+                    F.col("runs.count").alias("counts")))
 
 
-def covered(n: int, starts: np.ndarray | None, window: int) -> np.ndarray:
-    """Which of ``n`` units lie in a window that begins at one of ``starts``."""
+def covered(n: int, starts: np.ndarray | None, counts: np.ndarray | None, window: int
+            ) -> np.ndarray:
+    """Which of ``n`` units lie in one of the windows that ``repeated_windows`` found."""
     change = np.zeros(n + 1, np.int64)
     if starts is not None and len(starts):
         np.add.at(change, starts, 1)
-        np.add.at(change, np.asarray(starts) + window, -1)
+        np.add.at(change, np.asarray(starts) + np.asarray(counts) + (window - 1), -1)
     return np.cumsum(change[:n]) > 0

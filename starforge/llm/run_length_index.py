@@ -32,17 +32,23 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(view).view(">u8").ravel().astype(np.uint64)
 
 
-def suffix_order(text: np.ndarray, packed: np.ndarray) -> np.ndarray:
-    """Positions of a text in the order of their suffixes, by prefix doubling."""
-    rank, width = np.unique(packed, return_inverse=True)[1].astype(np.int64), 8
+def suffix_order(packed: np.ndarray, depth: int) -> np.ndarray:
+    """Positions of a text in the order of the ``depth`` or more bytes that follow each.
+
+    Prefix doubling: ranks by some bytes, taken twice, give ranks by twice as many.
+    """
+    n, key, width = len(packed), packed, 8
     while True:
-        order = np.argsort(rank, kind="stable")
-        if rank[order[-1]] == len(text) - 1:
+        order = np.argsort(key)
+        ranked = key[order]
+        level = np.cumsum(np.concatenate([[False], ranked[1:] != ranked[:-1]]))
+        if width >= depth or level[-1] == n - 1:
             return order
-        after = np.zeros(len(text), np.int64)
-        after[:-width] = rank[width:] + 1
-        rank = np.unique(rank * (len(text) + 1) + after, return_inverse=True)[1]
-        width = min(2 * width, len(text))
+        rank = np.empty(n, np.int64)
+        rank[order] = level
+        key = rank * (n + 1)
+        key[:-width] += rank[width:] + 1
+        width *= 2
 
 
 def shared_strings(extracts: list[bytes], length: int) -> np.ndarray:
@@ -51,9 +57,13 @@ def shared_strings(extracts: list[bytes], length: int) -> np.ndarray:
     text = np.frombuffer(b"\xff".join(extracts) + b"\xff", np.uint8) + np.uint8(1)
     n, places = len(text), np.arange(len(text))
     packed = eight_bytes(text)
-    order = suffix_order(text, packed)
-    before = text[order - 1]
-    head = np.concatenate([[True], (before[1:] != before[:-1]) | (before[1:] == 0)])
+    order = suffix_order(packed, length)
+    before, row = text[order - 1], np.empty(n, np.int64)
+    row[order] = places
+    # Suffixes that agree beyond the depth of the order can lie in another order than the
+    # ones before them. Such a place starts a run too.
+    moved = row[order[1:] - 1] != row[order[:-1] - 1] + 1
+    head = np.concatenate([[True], (before[1:] != before[:-1]) | (before[1:] == 0) | moved])
 
     ends = np.flatnonzero(text == 0)
     left = ends[np.searchsorted(ends, places)] - places
@@ -113,10 +123,10 @@ def remove_shared_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
-            for doc_id, text, starts in zip(frame["doc_id"], frame["text"], frame["starts"],
-                                            strict=True):
+            for doc_id, text, starts, counts in zip(
+                    frame["doc_id"], frame["text"], frame["starts"], frame["counts"], strict=True):
                 data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
-                gone = covered(len(data), starts, length)
+                gone = covered(len(data), starts, counts, length)
                 spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
                 rows.append((doc_id, len(data), int(gone.sum()), spans, data[~gone].tobytes()))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])

@@ -57,10 +57,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
-            for doc_id, text, starts in zip(frame["doc_id"], frame["text"], frame["starts"],
-                                            strict=True):
+            for doc_id, text, starts, counts in zip(
+                    frame["doc_id"], frame["text"], frame["starts"], frame["counts"], strict=True):
                 words = words_of(text)
-                gone = covered(len(words), starts, window)
+                gone = covered(len(words), starts, counts, window)
                 kept = b" ".join([w for w, g in zip(words, gone.tolist(), strict=True) if not g])
                 rows.append((doc_id, len(words), int(gone.sum()), kept.decode("utf-8", "replace")))
             yield pd.DataFrame(rows, columns=["doc_id", "n_words", "n_removed", "kept"])
