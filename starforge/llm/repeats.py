@@ -161,16 +161,17 @@ def repeated_windows(texts: DataFrame, units: Units) -> DataFrame:
 
     def first_places(rows: pd.DataFrame) -> pd.DataFrame:
         """Runs of windows of each extract whose first places are neighbours too."""
+        # Extracts of a document do not overlap in windows, so all windows are in order too.
+        rows = rows.sort_values(["first_doc", "first_start"])
         windows = rows["windows"].to_numpy()
         ends = np.cumsum(windows)
         row = np.repeat(np.arange(len(rows)), windows)
         nth = np.arange(ends[-1]) - (ends - windows)[row]
         doc, place = rows["first_doc"].to_numpy()[row], rows["first_start"].to_numpy()[row] + nth
         kind = units.classes(rows["extract"].tolist())
-        order = np.lexsort((place, doc, kind))
-        new = np.concatenate([[True], np.diff(kind[order]) != 0])
-        first = np.empty_like(order)
-        first[order] = order[np.flatnonzero(new)][np.cumsum(new) - 1]
+        of_kind = np.full(kind.max() + 1, len(kind))
+        np.minimum.at(of_kind, kind, np.arange(len(kind)))
+        first = of_kind[kind]
         # An extract with one place says nothing about windows that are first there.
         says = (first != np.arange(len(first))) | ~rows["alone"].to_numpy()[row]
         doc, place = doc[first], place[first]
