@@ -1,13 +1,14 @@
 """Fingerprint texts by order min-hash, which reacts to edits and to reordering.
 
-A text is read as k-mers of short tokens. Repeats of a k-mer are told apart by their
-occurrence number. The hashed k-mers fall into a fixed number of bins; each bin keeps its
-smallest few, puts them back into text order and hashes that tuple. Two texts agree in a
-bin only if they share its smallest k-mers and have them in the same order, so the share
-of agreeing bins falls with the edit distance.
+A text is read as k-mers of short tokens. Equal k-mers are numbered by place, and k-mer
+and number are hashed together, so that a passage that comes often does not look like one
+that comes once. The hashes fall into a fixed number of bins; each bin keeps its smallest
+few, puts them back into text order and hashes that tuple. Two texts agree in a bin only
+if they share its smallest k-mers and have them in the same order, so the share of
+agreeing bins falls with the edit distance.
 
 Everything happens inside the row with built-in functions: one sort of 64-bit integers
-per text, no shuffle and no Python.
+per text, a second one if k-mers repeat, no shuffle and no Python.
 """
 
 from __future__ import annotations
@@ -28,15 +29,32 @@ _PLACE = (1 << PLACE_BITS) - 1
 def signature(text: Column, k: int = 2, kept: int = 2) -> Column:
     """At most 64 integers (bin and 16-bit tuple hash), in order of the bins.
 
-    ``k`` tokens make a k-mer and ``kept`` k-mers a tuple. Since equal k-mers sort by
-    place, their order is their occurrence number. A text without tokens, such as a null
-    or blank one, has an empty signature; equal texts have equal signatures.
+    ``k`` tokens make a k-mer and ``kept`` k-mers a tuple. A text without tokens, such as
+    a null or blank one, has an empty signature; equal texts have equal signatures.
     """
     def kmers(tokens: Column) -> Column:
         return F.sort_array(F.transform(tokens, lambda t, i: F.xxhash64(
             t, *[F.get(tokens, i + j) for j in range(1, k)])
             .bitwiseAND(~_PLACE).bitwiseOR(i.cast("long"))))
 
+    def numbered(ordered: Column) -> Column:
+        # Equal k-mers stand together, by place. The first of each keeps its hash.
+        starts = F.filter(F.transform(ordered, lambda v, i: F.when(
+            (i == 0) | (v.bitwiseAND(~_PLACE) != F.get(ordered, i - 1).bitwiseAND(~_PLACE)), i)),
+            lambda i: i.isNotNull())
+
+        def number(first: Column) -> Column:
+            def run(at: Column, i: Column) -> Column:
+                n = F.coalesce(F.get(first, i + 1), F.size(ordered)) - at
+                return F.transform(F.slice(ordered, at + 1, n), lambda v, nth: F.when(
+                    nth == 0, v).otherwise(F.xxhash64(v.bitwiseAND(~_PLACE), nth)
+                                           .bitwiseAND(~_PLACE).bitwiseOR(v.bitwiseAND(_PLACE))))
+
+            return F.when(F.size(first) == F.size(ordered), ordered).otherwise(
+                F.sort_array(F.flatten(F.transform(first, run))))
+
+        return let(starts, number)
+
     def bin_of(value: Column) -> Column:
         return F.shiftright(value, 64 - BIN_BITS)
 
@@ -54,7 +72,7 @@ def signature(text: Column, k: int = 2, kept: int = 2) -> Column:
         return F.filter(firsts, lambda v: v.isNotNull())
 
     tokens = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKENS), F.lit(0))
-    return let(tokens, lambda t: let(kmers(t), bins))
+    return let(tokens, lambda t: let(kmers(t), lambda o: let(numbered(o), bins)))
 
 
 def likeness(a: Column, b: Column) -> Column:
