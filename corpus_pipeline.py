@@ -6,8 +6,10 @@ go, secrets are redacted, and the sources are mixed to their target weights. Eve
 but the last returns the columns of ``documents``; the last repeats documents as the mix
 asks. Results are written between stages, so a lost executor costs no earlier stage.
 
-Rows with a null text count as empty, rows with a null id pass the middle stages as they
-are, and an empty table stays empty. Rows that share an id are one document.
+Rows with a null text count as empty, and an empty table stays empty. Rows with a null id
+are documents of their own: they are scored, redacted and mixed, but not compared with
+others or with the benchmark. Rows that share an id are one document, of which one row
+stays.
 """
 
 from __future__ import annotations
@@ -30,8 +32,24 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return docs.where(quality_score(F.col("text"), ranker) >= THRESHOLD)
 
 
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """Of rows that share an id, keep the one with the last text in code point order.
+
+    Rows with a null id all stay. Texts move only if an id is repeated.
+    """
+    shared = materialize(docs.where("doc_id is not null").groupBy("doc_id").count()
+                         .where("count > 1").select("doc_id"), "shared-ids")
+    if shared.isEmpty():
+        return docs
+    others = ["text", *(c for c in docs.columns if c not in ("doc_id", "text"))]
+    merged = (docs.join(shared, "doc_id", "left_semi").groupBy("doc_id")
+              .agg(F.max(F.struct(*others)).alias("row")).select("doc_id", "row.*"))
+    return materialize(docs.join(shared, "doc_id", "left_anti").unionByName(merged), "distinct-ids")
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop near duplicates of a document with a smaller id."""
+    """Keep one row per id and drop near duplicates of a document with a smaller id."""
+    docs = one_row_per_id(docs)
     repeats = similar_groups(docs).where("component_id != doc_id").select("doc_id")
     return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)
 
@@ -53,8 +71,13 @@ def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat documents so that each source has its target number of words."""
-    return repeat_documents(docs, mix_sources(docs))
+    """Repeat documents so that each source has its target number of words.
+
+    Rows are numbered first, as ids may be null; the numbers are written, so that they stay
+    the same however often the rows are read.
+    """
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    return repeat_documents(rows, mix_sources(rows, row_key="_row"), "_row").select(*docs.columns)
 
 
 STAGES = [

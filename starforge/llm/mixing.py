@@ -51,12 +51,14 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], budget_ratio: flo
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), budget_ratio: float = 1.5,
-                max_epochs: float = 2.0, seed: int = 17, size: Column | None = None) -> DataFrame:
+                max_epochs: float = 2.0, seed: int = 17, size: Column | None = None,
+                row_key: str = "doc_id") -> DataFrame:
     """How many words of every document the mix takes.
 
     ``docs`` needs ``doc_id``, ``source`` and ``text``; other columns are ignored.
     ``size`` measures a document (default: its number of white-space separated words).
-    Returns ``doc_id, size, source_size, target, taken``, one row per input row.
+    Returns ``doc_id, size, source_size, target, taken``, one row per input row, and
+    first the column ``row_key`` if that is another one than ``doc_id``.
 
     ``taken`` is a whole number of repetitions times ``size``, plus, for documents early
     in the source's seeded order, one more; the document at which the source reaches its
@@ -66,24 +68,26 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), budget_ra
     table gives an empty result.
     """
     measured = size if size is not None else F.size(split_words(F.col("text")))
-    sizes = materialize(docs.select("doc_id", "source", measured.cast("long").alias("size")),
-                        "sizes")
+    keys = list(dict.fromkeys([row_key, "doc_id"]))
+    # Documents without an id are ordered by their texts.
+    key = F.when(F.col("doc_id").isNull(), F.xxhash64(F.lit(seed), F.col("text"))).otherwise(
+        F.xxhash64(F.lit(seed), F.col("doc_id")))
+    sizes = materialize(docs.select(*keys, "source", measured.cast("long").alias("size"),
+                                    key.alias("key")), "sizes")
     targets = materialize(source_targets(sizes, weights, budget_ratio, max_epochs), "targets")
 
-    key = F.xxhash64(F.lit(seed), F.col("doc_id"))
     buckets = F.ceil(F.sqrt(F.col("n_docs"))).cast("long")
     wanted = targets.withColumnRenamed("source", "of_source")
     spread = (sizes.join(wanted, F.col("source").eqNullSafe(F.col("of_source")))
-              .drop("of_source").withColumn("key", key)
-              .withColumn("bucket", F.pmod(F.col("key"), buckets)))
+              .drop("of_source").withColumn("bucket", F.pmod(F.col("key"), buckets)))
 
     sums = spread.groupBy("source", "bucket").agg(F.sum("size").alias("bucket_size"))
     earlier = Window.partitionBy("source").orderBy("bucket").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = sums.select(F.col("source").alias("of_source"), F.col("bucket").alias("of_bucket"),
                           F.coalesce(F.sum("bucket_size").over(earlier), F.lit(0)).alias("offset"))
-    inside = Window.partitionBy("source", "bucket").orderBy("key", "doc_id", "size").rowsBetween(
-        Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("source", "bucket").orderBy(
+        "key", "doc_id", "size", row_key).rowsBetween(Window.unboundedPreceding, -1)
     placed = (spread.withColumn("inner", F.coalesce(F.sum("size").over(inside), F.lit(0)))
               .join(offsets, F.col("source").eqNullSafe(F.col("of_source"))
                     & (F.col("bucket") == F.col("of_bucket"))))
@@ -94,24 +98,24 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), budget_ra
     missing = words - F.col("whole") * F.col("source_size") - F.col("offset") - F.col("inner")
     extra = F.greatest(F.lit(0).cast("long"), F.least(F.col("size"), missing))
     return placed.withColumn("whole", whole).select(
-        "doc_id", "size", "source_size", "target",
+        *keys, "size", "source_size", "target",
         (F.col("whole") * F.col("size") + extra).alias("taken"))
 
 
-def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
+def repeat_documents(docs: DataFrame, mix: DataFrame, row_key: str = "doc_id") -> DataFrame:
     """The mixed corpus itself: ``docs`` with each document as often as ``mix`` takes it.
 
-    Documents must have distinct ids. A last repetition of fewer words than the document
-    has keeps its first words, joined by single spaces. Documents of size 0 are dropped,
-    as they add no words.
+    ``row_key`` names a column of both without nulls or repeated values. A last repetition
+    of fewer words than the document has keeps its first words, joined by single spaces.
+    Documents of size 0 are dropped, as they add no words.
     """
-    share = mix.where("taken > 0").select(F.col("doc_id").alias("_id"), F.col("size").alias("_size"),
+    share = mix.where("taken > 0").select(F.col(row_key).alias("_key"), F.col("size").alias("_size"),
                                           F.col("taken").alias("_taken"))
     copies = F.sequence(F.lit(0).cast("long"),
                         F.floor((F.col("_taken") - 1) / F.col("_size")).cast("long"))
     left = F.col("_taken") - F.col("_copy") * F.col("_size")
     cut = F.array_join(F.slice(split_words(F.col("text")), F.lit(1), left.cast("int")), " ")
-    return (docs.join(share, docs["doc_id"] == share["_id"])
+    return (docs.join(share, docs[row_key] == share["_key"])
             .withColumn("_copy", F.explode(copies))
             .withColumn("text", F.when(left >= F.col("_size"), F.col("text")).otherwise(cut))
             .select(*docs.columns))

@@ -132,16 +132,8 @@ def rejection_limits(tests: DataFrame, rate: float) -> dict[int, float]:
     return {r["length_class"]: r["limit"] for r in rows}
 
 
-def scan_secrets(docs: DataFrame, rate: float = 0.05) -> DataFrame:
-    """Places of secrets in every text.
-
-    ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Returns one row per
-    input row: ``doc_id`` and ``spans``, an array of ``(start, kind, stop)`` ordered by
-    start and then kind, where kind is the position in :data:`KINDS` or, after those,
-    that of random tokens. Places count code points and exclude ``stop``. Random tokens
-    that overlap a known form are left out. Null and empty texts have no spans.
-    ``rate`` is the false discovery rate of "this token is not random".
-    """
+def _spans(docs: DataFrame, kept: list[str], rate: float) -> DataFrame:
+    """``row``, a struct of the ``kept`` columns, and ``spans`` for every input row."""
     text = F.coalesce(F.col("text"), F.lit(""))
 
     def of_kind(kind: int, spans: Column) -> Column:
@@ -159,7 +151,7 @@ def scan_secrets(docs: DataFrame, rate: float = 0.05) -> DataFrame:
     # tell from words and numbers.
     encoded = F.filter(match_spans(text, TOKEN), lambda s: s["match"].rlike("[0-9]")
                        & s["match"].rlike("[A-Za-z]"))
-    found = docs.select("doc_id", F.array_sort(F.concat(*known)).alias("known"),
+    found = docs.select(F.struct(*kept).alias("row"), F.array_sort(F.concat(*known)).alias("known"),
                         encoded.alias("encoded"))
     fresh = F.filter("encoded", lambda t: ~F.exists(
         "known", lambda s: (s["start"] < t["stop"]) & (t["start"] < s["stop"])))
@@ -167,24 +159,37 @@ def scan_secrets(docs: DataFrame, rate: float = 0.05) -> DataFrame:
         t["start"].alias("start"), t["stop"].alias("stop"),
         F.floor(F.log2(t["stop"] - t["start"])).cast("int").alias("length_class"),
         randomness(t["match"]).alias("p")))
-    found = materialize(found.select("doc_id", "known", tested.alias("tested")), "secrets")
+    found = materialize(found.select("row", "known", tested.alias("tested")), "secrets")
 
     limits = rejection_limits(found.select(F.inline("tested")), rate)
     # The limits stand in one literal map, so that they can be looked up inside arrays.
     table = F.create_map(*[F.lit(x) for pair in (limits or {-1: 0.0}).items() for x in pair])
     random = F.filter("tested", lambda t: t["p"] > F.coalesce(
         F.element_at(table, t["length_class"]), F.lit(0.0)))
-    return found.select("doc_id", F.array_sort(F.concat(
+    return found.select("row", F.array_sort(F.concat(
         "known", of_kind(len(KINDS), random))).alias("spans"))
 
 
+def scan_secrets(docs: DataFrame, rate: float = 0.05) -> DataFrame:
+    """Places of secrets in every text.
+
+    ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Returns one row per
+    input row: ``doc_id`` and ``spans``, an array of ``(start, kind, stop)`` ordered by
+    start and then kind, where kind is the position in :data:`KINDS` or, after those,
+    that of random tokens. Places count code points and exclude ``stop``. Random tokens
+    that overlap a known form are left out. Null and empty texts have no spans.
+    ``rate`` is the false discovery rate of "this token is not random".
+    """
+    return _spans(docs, ["doc_id"], rate).select("row.doc_id", "spans")
+
+
 def redact_secrets(docs: DataFrame, mark: str = "[redacted]") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mark``; other columns stay.
 
-    Overlapping secrets give one mark. Documents must have distinct ids.
+    Overlapping secrets give one mark. Texts stay beside their spans, so rows with a null
+    or repeated id are redacted like all others.
     """
-    found = (scan_secrets(docs).where(F.size("spans") > 0)
-             .select(F.col("doc_id").alias("_id"), F.col("spans").alias("_spans")))
+    found = _spans(docs, docs.columns, rate=0.05).select("row.*", F.col("spans").alias("_spans"))
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
     def skip(done: Column, span: Column) -> Column:
@@ -196,9 +201,8 @@ def redact_secrets(docs: DataFrame, mark: str = "[redacted]") -> DataFrame:
 
     redacted = F.aggregate("_spans", start, skip, lambda done: F.concat(
         done["text"], F.substring(F.col("text"), done["at"] + 1, F.length("text"))))
-    return (docs.join(found, docs["doc_id"] == found["_id"], "left")
-            .withColumn("text", F.when(F.col("_id").isNotNull(), redacted).otherwise(F.col("text")))
-            .select(*docs.columns))
+    return found.withColumn("text", F.when(F.size("_spans") > 0, redacted).otherwise(
+        F.col("text"))).select(*docs.columns)
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
