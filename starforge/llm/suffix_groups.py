@@ -1,11 +1,10 @@
-"""Remove repeated passages of words by prefix-partitioned suffix trees.
+"""Remove repeated passages of words by grouping windows of a fixed number of words.
 
-Every place in a text begins a suffix, and a passage that repeats is a node of the corpus's
-suffix tree at which several suffixes still agree. The tree is never built whole. Suffixes
-that can repeat are dealt out by a prefix, which is longer for prefixes with very many
-suffixes, so that each subtree fits into memory (``repeats``). In a subtree, nodes are named
-level by level: two nodes and their distance give the node twice as deep. Suffixes with the
-same node at the depth of a window are repeats, and all but the first are removed.
+A passage repeats if a window of it does. Windows that can repeat are dealt out by the
+smallest hash of their short runs of words, very common ones by a hash of the whole window,
+so that each group fits into memory (``repeats``). In a group, runs of words are named by
+doubling: the names of two neighbouring runs give that of the run twice as long. Windows
+with the same name are repeats, and all but the first are removed.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from starforge.llm.text import read_table
 
 
 def deep_nodes(extracts: list[bytes], depth: int) -> np.ndarray:
-    """The suffix-tree node at ``depth`` words below the root, for each suffix that long."""
+    """A number for each run of ``depth`` words, the same for equal runs only."""
     names: dict[bytes, int] = {}
     texts = [e.split() for e in extracts]
     node = np.array([names.setdefault(w, len(names)) for words in texts for w in words])
