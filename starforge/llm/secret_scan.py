@@ -147,12 +147,8 @@ def _spans(docs: DataFrame, kept: list[str], rate: float) -> DataFrame:
             spans = F.filter(spans, lambda s: F.length(F.regexp_extract(s["match"], ASSIGN, 2))
                              >= LEAST_ASSIGNED)
         known.append(of_kind(kind, spans))
-    # Encoded data of this length without a digit or without a letter is too rare to
-    # tell from words and numbers.
-    encoded = F.filter(match_spans(text, TOKEN), lambda s: s["match"].rlike("[0-9]")
-                       & s["match"].rlike("[A-Za-z]"))
     found = docs.select(F.struct(*kept).alias("row"), F.array_sort(F.concat(*known)).alias("known"),
-                        encoded.alias("encoded"))
+                        match_spans(text, TOKEN).alias("encoded"))
     fresh = F.filter("encoded", lambda t: ~F.exists(
         "known", lambda s: (s["start"] < t["stop"]) & (t["start"] < s["stop"])))
     tested = F.transform(fresh, lambda t: F.struct(
