@@ -440,11 +440,12 @@ def snapshot_etl(spark: SparkSession, data_dir: str, out: str | None = None) ->
 
 def backfill_snapshots(spark: SparkSession, data_dir: str, from_snapshot: str | None = None,
                        to_snapshot: str | None = None, out: str | None = None) -> DataFrame:
-    """Republish a range of snapshots; by default the first day's snapshots."""
+    """Republish a range of snapshots; by default from the first landed one to the last."""
     i = _inputs(spark, data_dir)
     if from_snapshot is None or to_snapshot is None:
-        first = i.reports.selectExpr("min(snapshot_id)").first()[0] or ""
-        from_snapshot, to_snapshot = first, first[:8] + "T2359"
+        first, last = i.reports.selectExpr("min(snapshot_id)", "max(snapshot_id)").first()
+        from_snapshot = (first or "") if from_snapshot is None else from_snapshot
+        to_snapshot = (last or "") if to_snapshot is None else to_snapshot
     return etl.backfill_snapshots(spark, i, out or _out(spark, "published", data_dir),
                                   from_snapshot, to_snapshot)
 

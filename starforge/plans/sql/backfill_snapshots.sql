@@ -1,4 +1,2 @@
--- Published rows per snapshot and table for the first landed day.
+-- Published rows per snapshot and table for all landed snapshots.
 SELECT * FROM {{_table_counts}}
-WHERE snapshot_id BETWEEN (SELECT min(snapshot_id) FROM position_reports)
-                      AND (SELECT substr(min(snapshot_id), 1, 8) || 'T2359' FROM position_reports)

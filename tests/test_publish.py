@@ -10,11 +10,12 @@ import tempfile
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starforge import jobs
 from starforge.plans.etl import backfill_snapshots, export_airports_csv, publish_labels, snapshot_etl
 from starforge.schemas import PUBLISH_ORDER, REPORT_SCHEMA
 from starforge.sources.csv import read_csv, write_csv
 from starforge.sources.publish import SnapshotPublisher
-from starforge.sources.tables import Inputs
+from starforge.sources.tables import TABLE_NAMES, Inputs, table_path
 
 
 def _files(root: str) -> dict[str, float]:
@@ -92,6 +93,20 @@ def test_backfill_replaces_only_its_range(spark, small_dir):
     assert all(p not in after for p in before if labels[1] in p)
 
 
+def test_backfill_covers_every_day_by_default(spark, small_dir, tmp_path):
+    for name in TABLE_NAMES:
+        table = spark.read.parquet(table_path(small_dir, name))
+        if name == "position_reports":
+            # The last snapshots move to the next day.
+            table = table.withColumn("snapshot_id", F.expr(
+                "if(snapshot_id > '20240304T0500', replace(snapshot_id, '0304T', '0305T'), snapshot_id)"))
+        table.write.parquet(table_path(str(tmp_path), name))
+    landed = {r[0] for r in spark.read.parquet(table_path(str(tmp_path), "position_reports"))
+              .select("snapshot_id").distinct().collect()}
+    rows = jobs.backfill_snapshots(spark, str(tmp_path), out=f"{tmp_path}/out").collect()
+    assert len({x[:8] for x in landed}) == 2 and {r.snapshot_id for r in rows} == landed
+
+
 def test_snapshot_without_fleet_reports_publishes_headers(spark, small_dir):
     out = tempfile.mkdtemp(prefix="run-pub-")
     base = Inputs.load(spark, small_dir)
