@@ -1,16 +1,14 @@
-"""Score texts by a language model whose unseen words are read as subword lattices.
+"""Score texts by a language model that reads words as subword lattices.
 
 A vocabulary of subword pieces with scores gives every piece a probability. The
 probability of a word is the sum over all ways to cut it into pieces, found by a forward
-recursion over its characters in log space. The pieces are never changed, but their
-scores are fitted to the words of the training documents. Word counts of the training documents are
-discounted, and the mass this frees goes to all words in proportion to that sum. A text's
-score is the log probability of its words and its end.
-
-Words are counted with partial sums before any shuffle. The lattice runs once for each
-distinct word, not for each occurrence. When texts are scored, frequent words (a bounded
-number, by their share of all tokens) are looked up in a broadcast table and only the
-rest is shuffled.
+recursion over its characters in log space. A text's score is the log probability of its
+words and of its end, whose share is learned from the training documents.
+
+Beside it stands an add-one estimate from the training documents' word counts. Words are
+counted with partial sums before any shuffle, and the lattice runs once for each distinct
+word, not for each occurrence. When texts are scored, frequent words (a bounded number, by
+their share of all tokens) are looked up in a broadcast table and only the rest is shuffled.
 """
 
 from __future__ import annotations
@@ -57,62 +55,22 @@ def log_sum(values: list[float]) -> float:
     return top + math.log(sum([math.exp(v - top) for v in values]))
 
 
-class Lattice:
-    """All ways to cut one word into pieces, with the forward recursion over them."""
-
-    def __init__(self, word: str, scores: Mapping[str, float], longest: int):
-        text = WORD_START + word
-        self.forward = [0.0]
-        #: For each place, the pieces that end there: (start, piece, log probability).
-        self.ending: list[list[tuple[int, str | None, float]]] = [[]]
-        for stop in range(1, len(text) + 1):
-            spelled = len(text[stop - 1].encode("utf-8", "replace")) * math.log(SPELLED / 256)
-            pieces: list[tuple[int, str | None, float]] = [(stop - 1, None, spelled)]
-            for start in range(max(0, stop - longest), stop):
-                piece = text[start:stop]
-                if piece in scores:
-                    pieces.append((start, piece, scores[piece]))
-            self.ending.append(pieces)
-            self.forward.append(log_sum([self.forward[i] + score for i, _, score in pieces]))
-
-    @property
-    def log_probability(self) -> float:
-        """Natural log of the summed probability of all segmentations."""
-        return self.forward[-1]
-
-    def expected_pieces(self) -> Iterator[tuple[str, float]]:
-        """How often each piece is used, averaged over all segmentations."""
-        after: list[list[float]] = [[] for _ in self.forward]
-        after[-1] = [0.0]
-        for stop in range(len(self.forward) - 1, 0, -1):
-            rest = log_sum(after[stop])
-            for start, piece, score in self.ending[stop]:
-                after[start].append(score + rest)
-                if piece is not None:
-                    yield piece, math.exp(self.forward[start] + score + rest - self.forward[-1])
-
-
-def fit_piece_scores(words: DataFrame, scores: Mapping[str, float]) -> dict[str, float]:
-    """Scores of the same pieces after one expectation-maximization step on ``word``.
-
-    Every distinct word counts once, as the lattice is there for words not seen before.
-    What returns to the driver is one number for each piece of the vocabulary.
-    """
-    longest = max(map(len, scores))
-
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        used: dict[str, float] = {}
-        for frame in frames:
-            for word in frame["word"]:
-                for piece, n in Lattice(word, scores, longest).expected_pieces():
-                    used[piece] = used.get(piece, 0.0) + n
-        yield pd.DataFrame(list(used.items()), columns=["piece", "n"])
+def word_log_probability(word: str, scores: Mapping[str, float], longest: int) -> float:
+    """Natural log of the summed probability of all ways to cut a word into pieces.
 
-    rows = (words.where(F.col("word") != END).select("word").mapInPandas(count, "piece string, n double")
-            .groupBy("piece").agg(F.sum("n").alias("n")).collect())
-    used = dict.fromkeys(scores, 0.01) | {r["piece"]: r["n"] + 0.01 for r in rows}
-    total = math.log(sum(used.values()) / (1 - SPELLED))
-    return {piece: math.log(n) - total for piece, n in used.items()}
+    ``longest`` is the length of the longest piece. A character can always be spelled by
+    its bytes, so every word has a probability.
+    """
+    text, forward = WORD_START + word, [0.0]
+    for stop in range(1, len(text) + 1):
+        spelled = len(text[stop - 1].encode("utf-8", "replace")) * math.log(SPELLED / 256)
+        ways = [forward[-1] + spelled]
+        for start in range(max(0, stop - longest), stop):
+            score = scores.get(text[start:stop])
+            if score is not None:
+                ways.append(forward[start] + score)
+        forward.append(log_sum(ways) if len(ways) > 1 else ways[0])
+    return forward[-1]
 
 
 def word_table(tokens: DataFrame, scores: Mapping[str, float]) -> tuple[DataFrame, int]:
@@ -123,31 +81,22 @@ def word_table(tokens: DataFrame, scores: Mapping[str, float]) -> tuple[DataFram
     """
     counted = materialize(tokens.groupBy("word").agg(
         F.sum(F.col("train").cast("long")).alias("seen"), F.count(F.lit(1)).alias("uses")), "words")
-    total, kinds, once, twice = counted.agg(
-        F.coalesce(F.sum("seen"), F.lit(0)), F.count_if(F.col("seen") > 0),
-        F.count_if(F.col("seen") == 1), F.count_if(F.col("seen") == 2)).first()
-    # The share of a count that is given to unseen words, from how many words occur once
-    # and twice.
-    discount = min(0.9, max(0.1, once / max(1, once + 2 * twice)))
-    freed = discount * kinds / total if total else 1.0
-    end_share = 1 / (kinds + 2)
-    scores = fit_piece_scores(counted.where("seen > 0"), scores)
+    total, kinds = counted.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count_if(F.col("seen") > 0)).first()
     longest = max(map(len, scores))
+    ends = counted.where(F.col("word") == END).agg(F.sum("seen")).first()[0] or 0
+    end_share = (ends + 1) / (total + 2)
 
     def add_lattice(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             frame["lattice"] = [math.log(end_share) if w == END else
-                                math.log1p(-end_share) + Lattice(w, scores, longest).log_probability
+                                math.log1p(-end_share) + word_log_probability(w, scores, longest)
                                 for w in frame["word"]]
             yield frame
 
     modelled = counted.mapInPandas(add_lattice, "word string, seen long, uses long, lattice double")
-    known = F.greatest(F.col("seen") - discount, F.lit(0.0)) / max(1, total)
-    spread = F.lit(math.log10(freed)) + F.col("lattice") / math.log(10)
-    # An unseen word can be too unlikely for a double; its logarithm is not.
-    logp = F.when(F.col("seen") > 0, F.log10(known + F.pow(F.lit(10.0), spread))).otherwise(spread)
     base = F.log10((F.col("seen") + 1) / F.lit(float(total + kinds + 1)))
-    return modelled.select("word", "seen", "uses", base.alias("base"), logp.alias("logp")), total
+    return modelled.select("word", "seen", "uses", base.alias("base"),
+                           (F.col("lattice") / math.log(10)).alias("logp")), total
 
 
 def score_texts(docs: DataFrame, train: Column, scores: Mapping[str, float],
