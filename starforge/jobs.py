@@ -31,6 +31,7 @@ from starforge.sources import tables as src
 from starforge.sources.tables import Inputs, table_path
 from starforge.streaming import reports as streams
 from starforge.streaming.landing import one_file_pattern
+from starforge.streaming.scheduled import scheduled_runs as make_scheduled_runs
 from starforge.streaming.snapshots import stream_snapshots as stream_snapshot_run
 
 
@@ -490,3 +491,12 @@ def stream_snapshots(spark: SparkSession, data_dir: str, root: str | None = None
     base = root or _out(spark, "stream_snapshots", data_dir)
     return stream_snapshot_run(spark, _stream_source(data_dir), _inputs(spark, data_dir),
                                f"{base}/state", f"{base}/published")
+
+
+def scheduled_runs(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The half-hourly job over all that has landed: what each run published. Use
+    ``streaming.scheduled.ScheduledRuns.start`` to keep it running."""
+    base = root or _out(spark, "scheduled_runs", data_dir)
+    return make_scheduled_runs(
+        spark, _stream_source(data_dir), one_file_pattern(table_path(data_dir, "flight_details")),
+        lambda: _inputs(spark, data_dir), f"{base}/state", f"{base}/published")

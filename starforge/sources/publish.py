@@ -15,7 +15,9 @@ The five tables are not written atomically, so readers trust a snapshot only
 when its marker says ``complete``. Before any table is rewritten the markers of
 the snapshots being published are replaced by ``publishing`` ones;
 dimensions are written before the fact; the ``complete`` markers, carrying the
-row count of every table, are written last.
+row count of every table, are written last. They also name the airport codes
+that the lookup could not resolve, so that a later lookup row for one of them
+leads to the snapshots that need it.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ MARKER_SCHEMA = T.StructType([
     T.StructField("row_count", T.LongType()),
     T.StructField("status", T.StringType()),
     T.StructField("fingerprint", T.StringType()),
+    T.StructField("unresolved", T.StringType()),
     T.StructField("snapshot_id", T.StringType()),
 ])
 
@@ -78,12 +81,12 @@ class SnapshotPublisher:
 
     def markers(self) -> DataFrame:
         """All markers: ``snapshot_id, table_name, row_count, status,
-        fingerprint``."""
+        fingerprint, unresolved``."""
         try:
             df = self.spark.read.options(**READ_OPTIONS).schema(MARKER_SCHEMA).csv(self.marker_path)
         except AnalysisException:
             df = self.spark.createDataFrame([], MARKER_SCHEMA)
-        return df.select("snapshot_id", "table_name", "row_count", "status", "fingerprint")
+        return df.select("snapshot_id", "table_name", "row_count", "status", "fingerprint", "unresolved")
 
     def completed(self) -> DataFrame:
         """Row counts of completely published snapshots:
@@ -100,28 +103,30 @@ class SnapshotPublisher:
                 .where(F.col("_n") == len(self.tables)).select("snapshot_id", "fingerprint"))
 
     def _write_markers(self, markers: DataFrame) -> None:
-        (by_snapshot(markers.select("table_name", "row_count", "status", "fingerprint", "snapshot_id"), None)
+        (by_snapshot(markers.select(*MARKER_SCHEMA.fieldNames()), None)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .options(**WRITE_OPTIONS).partitionBy("snapshot_id").csv(self.marker_path))
 
     def publish(self, tables: Mapping[str, DataFrame], counts: DataFrame) -> None:
         """Publish ``tables`` for the snapshots listed in ``counts``
-        (``snapshot_id, table_name, row_count, fingerprint``, one row per
-        snapshot and table, zero counts included)."""
+        (``snapshot_id, table_name, row_count, fingerprint, unresolved``, one
+        row per snapshot and table, zero counts included)."""
         counts = counts.cache()
         self._write_markers(counts.select(
             "snapshot_id", "table_name", F.lit(None).cast("long").alias("row_count"),
-            F.lit(PUBLISHING).alias("status"), "fingerprint").distinct())
+            F.lit(PUBLISHING).alias("status"), "fingerprint", "unresolved").distinct())
         for name in self.tables:
             write_csv(by_snapshot(tables[name], SPLIT_COLUMNS.get(name)),
                       self.table_path(name), partition_by="snapshot_id")
         for name in self.tables:
-            # A snapshot with an empty table gets a file with nothing but the header.
+            # A snapshot with an empty table gets a file with nothing but the header, written
+            # as one value; with another separator its commas need no quotes.
             columns = [f.name for f in STAR_SCHEMAS[name].fields if f.name != "snapshot_id"]
             empty = counts.where((F.col("row_count") == 0) & (F.col("table_name") == name))
             (by_snapshot(empty.select(F.lit(",".join(columns)).alias("value"), "snapshot_id"), None)
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("snapshot_id").text(self.table_path(name)))
+             .options(header="false", sep="\u0001").partitionBy("snapshot_id")
+             .csv(self.table_path(name)))
         self._write_markers(counts.withColumn("status", F.lit(COMPLETE)))
         counts.unpersist()
 

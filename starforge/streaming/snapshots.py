@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starforge.plans.etl import publish_labels
 from starforge.schemas import FLEET_TYPES
@@ -36,7 +37,8 @@ def stream_snapshots(spark: SparkSession, source: str, lookups: Inputs, root: st
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         new = land_new_reports(df, batch_id, table)
-        touched = new.select("snapshot_id").distinct()
+        # The checkpoint knows what is done, so no fingerprint is needed.
+        touched = new.select("snapshot_id", F.lit(None).cast("string").alias("fingerprint")).distinct()
         inputs = Inputs(reports=landed_reports(spark, table), details=lookups.details,
                         airlines=lookups.airlines, airports=lookups.airports)
         publish_labels(spark, inputs, touched, out_root, fleet)

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge import jobs
-from starforge.plans.etl import backfill_snapshots, export_airports_csv, publish_labels, snapshot_etl
+from starforge.plans.etl import (
+    backfill_snapshots,
+    export_airports_csv,
+    publish_labels,
+    republish_lookup_changes,
+    snapshot_etl,
+)
 from starforge.schemas import PUBLISH_ORDER, REPORT_SCHEMA
 from starforge.sources.csv import read_csv, write_csv
 from starforge.sources.publish import SnapshotPublisher
@@ -68,6 +74,49 @@ def test_changed_snapshots_are_published_again(spark, small_dir):
     assert {p: t for p, t in _files(out).items() if labels[2] in p} == unchanged
 
 
+def test_lookup_changes_republish_what_they_alter(spark, small_dir):
+    out, fresh = (tempfile.mkdtemp(prefix="run-pub-") for _ in range(2))
+    old = Inputs.load(spark, small_dir)
+    # At first the lookup lacks an airport that few snapshots use; later it comes back, one
+    # airline is renamed and another airport goes. One more airline that nobody flies changes.
+    publisher = SnapshotPublisher(spark, out)
+    snapshot_etl(spark, old, fresh)
+    whole = SnapshotPublisher(spark, fresh)
+    usage = sorted(whole.read_table("airports_dim").groupBy("airport_iata").count().collect(), key=lambda r: r[::-1])
+    back, gone = usage[0][0], usage[1][0]
+    airline = min(whole.read_table("airlines_dim").where("airline_name is not null")
+                  .groupBy("airline_iata").count().collect(), key=lambda r: r[::-1])[0]
+    flown = [r[0] for r in whole.read_table("airlines_dim").select("airline_iata").distinct().collect()]
+    idle = old.airlines.where(~F.col("iata_code").isin(flown)).first()["iata_code"]
+    snapshot_etl(spark, Inputs(old.reports, old.details, old.airlines, old.airports.where(F.col("iata") != back)), out)
+
+    def rename(codes):
+        return old.airlines.withColumn("name", F.when(F.col("iata_code").isin(codes), "Renamed").otherwise(F.col("name")))
+
+    new = Inputs(old.reports, old.details, rename([airline]), old.airports.where(F.col("iata") != gone))
+    snapshot_etl(spark, new, fresh := tempfile.mkdtemp(prefix="run-pub-"))
+    whole = SnapshotPublisher(spark, fresh)
+    want = {(r.snapshot_id, name) for name in PUBLISH_ORDER for one, other in ((whole, publisher), (publisher, whole))
+            for r in one.read_table(name).exceptAll(other.read_table(name)).select("snapshot_id").distinct().collect()}
+    touched = {s for s, _ in want}
+    before = _files(out)
+    rows = republish_lookup_changes(spark, new, out).collect()
+    assert {r[:2] for r in rows} == want and len(rows) == len(want) > 0
+    after = _files(out)
+    assert {p for p in before if p not in after or after[p] != before[p]} == {
+        p for p in before if any(s in p for s in touched)}
+    for name in PUBLISH_ORDER:
+        a, b = publisher.read_table(name), whole.read_table(name)
+        assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    assert republish_lookup_changes(spark, new, out).isEmpty()
+    shown = _files(out)
+    unseen = Inputs(new.reports, new.details, rename([airline, idle]), new.airports)
+    assert republish_lookup_changes(spark, unseen, out).isEmpty() and _files(out) == shown
+    # The whole job publishes lookup changes too.
+    snapshot_etl(spark, old, out)
+    assert publisher.read_table("airlines_dim").where("airline_name = 'Renamed'").isEmpty()
+
+
 def test_export_returns_only_the_snapshots_it_wrote(spark, small_dir):
     out = tempfile.mkdtemp(prefix="run-csv-") + "/airports"
     whole = Inputs.load(spark, small_dir)
