@@ -13,17 +13,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starforge.plans import (
+    airports,
     checks,
     etl,
     history,
     imputation,
     intake,
     network,
+    profile,
     reports,
     sketches,
     star,
+    warehouse,
 )
 from starforge.schemas import FEED_CAP, FLEET_TYPES
 from starforge.session import input_tag, shared_path
@@ -410,18 +414,54 @@ def hops_from_airport(spark: SparkSession, data_dir: str, source: str | None = N
     return network.hops_from_airport(clean, source)
 
 
+def route_competition(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.route_competition(_rows(spark, data_dir))
+
+
+# ------------------------------------------------------------- airports ---
+
+def locate_grounded_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
+    return airports.locate_grounded_aircraft(_rows(spark, data_dir), _inputs(spark, data_dir).airports)
+
+
+def arrival_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return airports.arrival_estimates(_rows(spark, data_dir), _inputs(spark, data_dir).airports)
+
+
+def aircraft_rotations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.aircraft_rotations(_rows(spark, data_dir))
+
+
+# ----------------------------------------------------------- feed quality ---
+
+def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = _inputs(spark, data_dir)
+    return profile.feed_profile(position_reports=i.reports, flight_details=i.details)
+
+
+def daily_aircraft_sketches(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Store the sketches of all days and estimate distinct aircraft from them."""
+    store = path or _out(spark, "daily_aircraft_sketches", data_dir)
+    sketches.store_daily_sketches(_rows(spark, data_dir), store)
+    return sketches.aircraft_to_date(sketches.read_daily_sketches(spark, store))
+
+
 # -------------------------------------------------------------- history ---
 
 def upsert_aircraft_registry(spark: SparkSession, data_dir: str, path: str | None = None
                              ) -> DataFrame:
+    i = _inputs(spark, data_dir)
     return history.upsert_aircraft_registry(
-        spark, _clean(spark, data_dir), path or _out(spark, "aircraft_registry", data_dir))
+        spark, star.enrich_details(star.clean_rows(i.reports), i.details),
+        path or _out(spark, "aircraft_registry", data_dir), i.reports.select("snapshot_id"))
 
 
 def aircraft_history_scd2(spark: SparkSession, data_dir: str, path: str | None = None
                           ) -> DataFrame:
+    i = _inputs(spark, data_dir)
+    rows = star.clean_rows(i.reports).withColumn("aircraft_model", F.lit(None).cast("string"))
     return history.upsert_aircraft_history(
-        spark, _clean(spark, data_dir), path or _out(spark, "aircraft_history", data_dir))
+        spark, rows, path or _out(spark, "aircraft_history", data_dir), i.reports.select("snapshot_id"))
 
 
 def merge_airlines_seen(spark: SparkSession, data_dir: str, path: str | None = None
@@ -429,7 +469,15 @@ def merge_airlines_seen(spark: SparkSession, data_dir: str, path: str | None = N
     i = _inputs(spark, data_dir)
     return history.merge_airlines_seen(
         spark, star.clean_rows(i.reports), star.airline_names(i.airlines),
-        path or _out(spark, "airlines_seen", data_dir))
+        path or _out(spark, "airlines_seen", data_dir), i.reports.select("snapshot_id"))
+
+
+def history_warehouse(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Load all snapshots into the warehouse and return its fact table with codes and keys."""
+    i = _inputs(spark, data_dir)
+    store = warehouse.Warehouse(spark, path or _out(spark, "warehouse", data_dir))
+    store.load(i)
+    return store.flights()
 
 
 # ------------------------------------------------------------ publishing ---

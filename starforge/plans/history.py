@@ -2,9 +2,10 @@
 versioned aircraft history and the airlines-seen table.
 
 Each snapshot contributes one representative row per registration (its clean
-flight with the lowest ``ingest_seq``). The cumulative tables are merged from
-those rows with associative, idempotent merges (``operators.merge``), so a
-scheduled run merges only its own snapshot while a backfill merges many.
+flight with the lowest ``ingest_seq``). These rows are kept per snapshot and
+merged with idempotent merges (``operators.merge``), so a scheduled run merges
+only its own snapshot while a backfill merges many, and reports that land after
+their snapshot was merged replace what it had contributed.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starforge.operators.merge import LoggedTable, combine_summaries
+from starforge.operators.merge import SnapshotPoints, combine_summaries
 from starforge.operators.rows import first_per_key
 
 REGISTRY_SCHEMA = T.StructType([
@@ -35,6 +36,13 @@ AIRLINES_SEEN_SCHEMA = T.StructType([
 ])
 
 
+REPRESENTATIVE_SCHEMA = T.StructType([
+    T.StructField(name, T.StringType())
+    for name in ("snapshot_id", "aircraft_registration", "airline_iata", "aircraft_code", "aircraft_model")])
+
+SEEN_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in ("snapshot_id", "airline_iata")])
+
+
 def representatives(clean: DataFrame) -> DataFrame:
     """Per snapshot and registration, the clean flight with the lowest ingest_seq."""
     return first_per_key(clean, ["snapshot_id", "aircraft_registration"], ["ingest_seq"]).select(
@@ -67,12 +75,14 @@ def combine_registry(current: DataFrame, update: DataFrame) -> DataFrame:
                 "model_seen": ["aircraft_model"]})
 
 
-def upsert_aircraft_registry(spark: SparkSession, clean: DataFrame, path: str) -> DataFrame:
+def upsert_aircraft_registry(spark: SparkSession, clean: DataFrame, path: str,
+                             labels: DataFrame | None = None) -> DataFrame:
     """Merge the clean flights' snapshots into the registry stored at ``path``
-    and return it. Snapshots already merged are skipped."""
-    table = LoggedTable(spark, path, REGISTRY_SCHEMA, ["aircraft_registration"])
-    out = table.merge_summary(representatives(clean), summarize_registry, combine_registry)
-    return out.select("aircraft_registration", "first_seen", "last_seen", "snapshots",
+    and return it. Snapshots merged before and unchanged since are skipped.
+    ``labels`` may name snapshots that can be left without clean flights."""
+    table = SnapshotPoints(spark, path, REPRESENTATIVE_SCHEMA, REGISTRY_SCHEMA)
+    table.merge(representatives(clean), labels, summarize_registry, combine_registry)
+    return table.summary().select("aircraft_registration", "first_seen", "last_seen", "snapshots",
                       "airline_iata", "aircraft_code", "aircraft_model")
 
 
@@ -91,12 +101,13 @@ def combine_airlines_seen(current: DataFrame, update: DataFrame) -> DataFrame:
 
 
 def merge_airlines_seen(spark: SparkSession, clean: DataFrame, airline_names: DataFrame,
-                        path: str) -> DataFrame:
+                        path: str, labels: DataFrame | None = None) -> DataFrame:
     """Upsert when each airline was first and last seen into the table at
     ``path``; names come from the airline lookup."""
-    table = LoggedTable(spark, path, AIRLINES_SEEN_SCHEMA, ["airline_iata"])
-    seen = table.merge_summary(clean.where(F.col("airline_iata").isNotNull()),
-                               summarize_airlines_seen, combine_airlines_seen)
+    table = SnapshotPoints(spark, path, SEEN_SCHEMA, AIRLINES_SEEN_SCHEMA)
+    table.merge(clean.where(F.col("airline_iata").isNotNull()).select(*SEEN_SCHEMA.fieldNames()).distinct(),
+                labels, summarize_airlines_seen, combine_airlines_seen)
+    seen = table.summary()
     names = airline_names.select(F.col("iata_code").alias("airline_iata"), "airline_name")
     return (seen.join(names, on="airline_iata", how="left")
             .select("airline_iata", "airline_name", "first_seen", "last_seen", "snapshots"))
@@ -113,10 +124,6 @@ HISTORY_SCHEMA = T.StructType([
     T.StructField("is_current", T.BooleanType()),
 ])
 
-POINT_SCHEMA = T.StructType([
-    T.StructField(name, T.StringType())
-    for name in ("aircraft_registration", "snapshot_id", "airline_iata", "aircraft_code")])
-
 HISTORY_COLUMNS = tuple(HISTORY_SCHEMA.fieldNames())
 
 
@@ -145,11 +152,12 @@ def aircraft_history(reps: DataFrame) -> DataFrame:
     return _versions(points)
 
 
-def upsert_aircraft_history(spark: SparkSession, clean: DataFrame, path: str) -> DataFrame:
+def upsert_aircraft_history(spark: SparkSession, clean: DataFrame, path: str,
+                            labels: DataFrame | None = None) -> DataFrame:
     """Merge the clean flights' snapshots into the history stored at ``path`` and
-    return its versions. Snapshots already merged are skipped; the others may be
-    older than merged ones, as late snapshots are. The table keeps one point per
-    aircraft and snapshot, from which the versions are derived."""
-    table = LoggedTable(spark, path, POINT_SCHEMA, ["aircraft_registration", "snapshot_id"])
-    return aircraft_history(table.merge(representatives(clean), lambda points, new: (
-        points.unionByName(new.select(*POINT_SCHEMA.fieldNames())))))
+    return its versions. Snapshots can be merged in any order and again after they
+    changed: the table keeps one point per aircraft and snapshot, from which the
+    versions are derived."""
+    table = SnapshotPoints(spark, path, REPRESENTATIVE_SCHEMA)
+    table.merge(representatives(clean), labels)
+    return aircraft_history(table.points())

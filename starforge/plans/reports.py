@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.columns import (
@@ -387,3 +387,26 @@ def snapshot_diff(clean: DataFrame, reports: DataFrame,
             .select("snapshot_id",
                     *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
                       for c in ("appeared", "continued", "disappeared")]))
+
+
+def aircraft_rotations(clean: DataFrame) -> DataFrame:
+    """Each flight of an aircraft with the one that follows it: the minutes between them
+    (negative if they overlap) and whether the aircraft left from where it had arrived.
+
+    Flights are told apart by aircraft and flight id and ordered by their first snapshot.
+    """
+    def known(column: str, at) -> Column:
+        return at(F.when(F.col(column).isNotNull(), F.struct("snapshot_id", column)))[column].alias(column)
+
+    flights = (clean.where("aircraft_registration is not null and aircraft_registration != ''")
+               .groupBy("aircraft_registration", "flight_id")
+               .agg(F.min("snapshot_id").alias("first"), F.max("snapshot_id").alias("last"),
+                    known("origin_airport", F.min), known("destination_airport", F.max)))
+    following = Window.partitionBy("aircraft_registration").orderBy("first", "flight_id")
+    after = {c: F.lead(c).over(following) for c in ("flight_id", "origin_airport", "first")}
+    gap = label_epoch_seconds("next_first") - label_epoch_seconds("last")
+    return (flights.select("*", *[c.alias(f"next_{name}") for name, c in after.items()])
+            .where("next_first is not null")
+            .select("aircraft_registration", "flight_id", "next_flight_id", "destination_airport",
+                    "next_origin_airport", F.floor(gap / 60).cast("long").alias("gap_minutes"),
+                    (F.col("destination_airport") == F.col("next_origin_airport")).alias("connected")))

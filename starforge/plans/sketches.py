@@ -6,7 +6,7 @@ unioned later without touching the reports again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.columns import label_day
@@ -44,6 +44,32 @@ def merge_aircraft_sketches(sketches: DataFrame, by: list[str] | tuple[str, ...]
             .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("long").alias("aircraft")))
 
 
+SKETCH_SCHEMA = "airline_iata string, sketch binary, day date"
+
+
+def store_daily_sketches(clean: DataFrame, path: str) -> None:
+    """Write the sketches of the clean flights' days to ``path``, one folder per day.
+
+    The flights must be all of their days. Days stored before are replaced, others stay.
+    """
+    (daily_aircraft_sketches(clean).select("airline_iata", "sketch", "day").repartition("day")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
+
+
+def read_daily_sketches(spark: SparkSession, path: str) -> DataFrame:
+    """Stored sketches, ``airline_iata, sketch, day``; filters on the day skip folders."""
+    return spark.read.schema(SKETCH_SCHEMA).parquet(path)
+
+
+def aircraft_to_date(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct aircraft of each airline on each day and since the first day of
+    ``sketches``, from the sketches alone."""
+    so_far = Window.partitionBy("airline_iata").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return sketches.select(
+        "day", "airline_iata", F.hll_sketch_estimate("sketch").cast("long").alias("aircraft"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far)).cast("long").alias("aircraft_to_date"))
+
+
 def approx_distinct_aircraft_daily(clean: DataFrame) -> DataFrame:
     """Estimated distinct aircraft per airline and UTC day."""
     return daily_aircraft_sketches(clean).select(
