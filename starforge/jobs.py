@@ -86,6 +86,12 @@ def scan_airport_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return src.scan_airport_lookup(spark, table_path(data_dir, "airport_codes"))
 
 
+def import_lookups_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both lookups from the CSV files ``airline_codes.csv`` and ``airport_codes.csv``."""
+    return src.import_lookups(src.scan_airline_lookup_csv(spark, src.csv_path(data_dir, "airline_codes")),
+                              src.scan_airport_lookup_csv(spark, src.csv_path(data_dir, "airport_codes")))
+
+
 # ------------------------------------------------------- intake steps ---
 
 def filter_fleet(spark: SparkSession, data_dir: str, fleet: Sequence[str] = FLEET_TYPES
@@ -487,6 +493,12 @@ def snapshot_etl(spark: SparkSession, data_dir: str, out: str | None = None) ->
                             out or _out(spark, "published", data_dir))
 
 
+def republish_lookup_changes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Publish anew the snapshots that lookup changes since the last run alter."""
+    return etl.republish_lookup_changes(spark, _inputs(spark, data_dir),
+                                        out or _out(spark, "published", data_dir))
+
+
 def backfill_snapshots(spark: SparkSession, data_dir: str, from_snapshot: str | None = None,
                        to_snapshot: str | None = None, out: str | None = None) -> DataFrame:
     """Republish a range of snapshots; by default from the first landed one to the last."""

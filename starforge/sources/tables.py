@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -152,9 +153,26 @@ def read_zones(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ZONE_SCHEMA).parquet(path)
 
 
+def csv_path(data_dir: str, name: str) -> str:
+    """Location of a lookup that is kept as CSV."""
+    return f"{data_dir.rstrip('/')}/{name}.csv"
+
+
+def _lookup(spark: SparkSession, data_dir: str, name: str, from_parquet, from_csv) -> DataFrame:
+    """A lookup of an input folder: its Parquet table or, if there is none, its CSV file."""
+    try:
+        return from_parquet(spark, table_path(data_dir, name))
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return from_csv(spark, csv_path(data_dir, name))
+
+
 @dataclass
 class Inputs:
-    """The landed tables of one input folder, as lazy DataFrames."""
+    """The landed tables of one input folder, as lazy DataFrames.
+
+    Every job reads its lookups from here, as Parquet or as CSV files."""
 
     reports: DataFrame
     details: DataFrame
@@ -166,29 +184,37 @@ class Inputs:
         return cls(
             reports=read_positions(spark, table_path(data_dir, "position_reports")),
             details=read_details(spark, table_path(data_dir, "flight_details")),
-            airlines=read_airline_lookup(spark, table_path(data_dir, "airline_codes")),
-            airports=read_airport_lookup(spark, table_path(data_dir, "airport_codes")),
+            airlines=_lookup(spark, data_dir, "airline_codes", read_airline_lookup, scan_airline_lookup_csv),
+            airports=_lookup(spark, data_dir, "airport_codes", read_airport_lookup, scan_airport_lookup_csv),
         )
 
 
 def _lookup_from_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A lookup landed as CSV with a header: columns bound by header name,
-    values cast to the declared types, ``NA`` kept as text, and
-    ``lookup_seq`` increasing with file position (ids of one file scan grow
-    with the split offset and the row within it)."""
+    """A lookup kept as CSV with a header: columns bound by header name in any order,
+    values cast to the declared types, empty fields and NaN as null, ``NA`` kept as text.
+
+    ``lookup_seq`` is the record's position, from 1 on; several files follow each other by
+    name. Lookups are small, so one task numbers them. Quoted line breaks do not count as
+    ends of records.
+    """
     raw = (spark.read.option("header", "true").option("escape", '"')
            .option("multiLine", "true").option("ignoreLeadingWhiteSpace", "false")
            .option("ignoreTrailingWhiteSpace", "false").option("nullValue", "\u0001")
            .csv(path))
     present = {c.strip().lower(): c for c in raw.columns}
-    cols = [F.monotonically_increasing_id().alias("lookup_seq")]
+    cols = []
     for field in schema.fields:
         if field.name == "lookup_seq":
             continue
         src = present.get(field.name)
-        value = F.lit(None) if src is None else empty_to_null(F.col(f"`{src}`"))
-        cols.append(value.try_cast(field.dataType).alias(field.name))
-    return raw.select(*cols)
+        value = (F.lit(None) if src is None else empty_to_null(F.col(f"`{src}`"))).try_cast(field.dataType)
+        if isinstance(field.dataType, T.DoubleType):
+            value = F.nanvl(value, F.lit(None).cast("double"))
+        cols.append(value.alias(field.name))
+    placed = raw.select(F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_at"),
+                        *cols)
+    position = F.row_number().over(Window.orderBy("_file", "_at")).cast("long")
+    return placed.withColumn("lookup_seq", position).select(*schema.fieldNames())
 
 
 def scan_airline_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -199,3 +225,16 @@ def scan_airline_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
 def scan_airport_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
     """The airport lookup from a CSV file with the seven attribute columns."""
     return _lookup_from_csv(spark, path, AIRPORT_LOOKUP_SCHEMA)
+
+
+def import_lookups(airlines: DataFrame, airports: DataFrame) -> DataFrame:
+    """Both lookups in one table, by record: the columns that they share under one name,
+    the others null where a lookup has none."""
+    def shaped(df: DataFrame, table: str, names: dict[str, str]) -> DataFrame:
+        return df.select(F.lit(table).alias("table_name"), "lookup_seq",
+                         *[F.col(c).alias(names.get(c, c)) for c in df.columns if c != "lookup_seq"])
+
+    both = shaped(airlines, "airline_codes", {"iata_code": "code", "icao_code": "icao"}).unionByName(
+        shaped(airports, "airport_codes", {"iata": "code", "airport": "name"}), allowMissingColumns=True)
+    return both.select("table_name", "lookup_seq", "code", "icao", "name", "alias", "latitude", "longitude",
+                       "region_name", "country_code")
