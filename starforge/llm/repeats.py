@@ -2,13 +2,15 @@
 
 Of every window (a fixed number of bytes or words) the smallest hash of its short grams is
 its mark. Equal windows have equal marks, and neighbouring windows mostly share one, so
-marks are few. A mark that occurs once rules its windows out. What is left is sent out by
-mark, as extracts that span all neighbouring windows with that mark; equal extracts are
-merged before they move and keep their first place. Each group of extracts fits into
-memory: marks with very many places are split further, by the content of the window.
-
-A task that gets whole groups finds the first place of every window in them, by the index
-that the calling operator builds. Texts are shuffled once, by document.
+marks are few. A mark that occurs once rules its windows out. What is left are extracts that
+span all neighbouring windows with one mark. Their hashes and places move first, and equal
+extracts are merged into one with its first place.
+
+An extract that is the only one of its mark has nothing left to be compared with. The others
+are fetched once each, from the document in which they come first, and sent out by mark. A
+task that gets whole groups finds the first place of every window in them, by the index that
+the calling operator builds. Each group fits into memory: marks with very many places are
+split further, by the content of the window. Texts are shuffled once, by document.
 """
 
 from __future__ import annotations
@@ -31,6 +33,9 @@ BATCH_BYTES = 1_000_000
 #: Rows that a task collects from several documents before it passes them on.
 BATCH_ROWS = 50_000
 
+#: Tells which of the first n units of a text are repeated.
+Covered = Callable[[int], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Units:
@@ -90,14 +95,26 @@ def in_frames(pieces: Iterator[tuple], names: list[str]) -> Iterator[pd.DataFram
         yield frame(waiting)
 
 
-def repeated_windows(texts: DataFrame, units: Units) -> DataFrame:
-    """The windows of each document that occur earlier: ``doc_id, starts, counts``.
+def lists_by_id(rows: DataFrame, **columns: str) -> DataFrame:
+    """``doc_id`` and the values of some columns as lists in one order, under new names.
+
+    Plain rows move, as they take less room than many short lists.
+    """
+    return (rows.select("doc_id", *columns).repartition("doc_id").groupBy("doc_id")
+            .agg(F.collect_list(F.struct(*columns)).alias("all"))
+            .select("doc_id", *(F.col(f"all.{c}").alias(name) for c, name in columns.items())))
 
-    Each start is that of a run of as many neighbouring windows as the count beside it says.
 
-    ``texts`` has ``doc_id`` (a whole number, distinct) and ``text``. Earlier means in a
-    document with a smaller id or, if ``units.inside``, before in the same document.
-    Documents without such windows and rows with a null id have no row.
+def repeated_windows(texts: DataFrame, numbered: DataFrame, units: Units) -> DataFrame:
+    """The windows of each document that occur earlier: ``doc_id, rows, starts, counts``.
+
+    The arrays list runs of neighbouring windows: the row that each lies in, its first window
+    and the number of its windows.
+
+    ``texts`` has ``doc_id`` (a whole number, never null) and ``text``; ``numbered`` has a
+    ``row`` too, which tells rows that share an id apart. Earlier means in a document with a smaller id or, if
+    ``units.inside``, at a smaller start under the same id. Documents without such windows
+    have no row.
     """
     span = units.window - units.gram + 1
 
@@ -117,22 +134,37 @@ def repeated_windows(texts: DataFrame, units: Units) -> DataFrame:
                 times = np.bincount(at[mark[at] == grams], minlength=len(mark))
             yield doc_id, mark, times
 
-    def extracts_of(doc_id: int, text: str | None, shared: np.ndarray | None,
-                    common: np.ndarray | None) -> Iterator[tuple]:
-        if shared is None:
+    def places_of(doc_id: int, text: str | None, row: int, shared: np.ndarray | None,
+                  common: np.ndarray | None) -> Iterator[tuple]:
+        found = runs(text) if shared is not None else None
+        if found is None:
             return
-        read, _, mark, first, end = runs(text)
+        read, grams, mark, first, end = found
         keep = np.isin(mark, shared)
         mark, first, end = mark[keep], first[keep], end[keep]
-        if len(common):  # one window each, marked by their content alone
-            many = np.isin(mark, common)
-            alone = np.concatenate([first[:0], *map(np.arange, first[many], end[many])])
+        many = np.isin(mark, shared[common.astype(bool)])
+        if many.any():  # one window each, marked by their content alone
+            alone = np.concatenate(list(map(np.arange, first[many], end[many])))
             mark = np.concatenate([mark[~many], np.zeros(len(alone), np.int64)])
             first = np.concatenate([first[~many], alone])
             end = np.concatenate([end[~many], alone + 1])
-        found = [units.extract(read, a, b + units.window - 1)
-                 for a, b in zip(first.tolist(), end.tolist(), strict=True)]
-        yield doc_id, mark, first, end - first, np.array(found, dtype=object)
+        key = word_hashes([units.extract(read, a, b + units.window - 1)
+                           for a, b in zip(first.tolist(), end.tolist(), strict=True)]).view(np.int64)
+        # Windows of one extract can be equal only if its marked gram occurs in it again.
+        again = np.array([units.inside and b - a > 1
+                          and np.count_nonzero(grams[a:b + span - 1].view(np.int64) == m) > 1
+                          for a, b, m in zip(first.tolist(), end.tolist(), mark.tolist(), strict=True)],
+                         dtype=bool)
+        yield (doc_id, np.where(mark == 0, key, mark), key, end - first, again,
+               np.full(len(key), row), first)
+
+    def extracts_of(doc_id: int, text: str | None, row: int, rows: np.ndarray,
+                    *wanted: np.ndarray) -> Iterator[tuple]:
+        mark, key, start, windows, alone = (column[rows == row] for column in wanted)
+        read = units.read(text)
+        found = [units.extract(read, a, a + n + units.window - 1)
+                 for a, n in zip(start.tolist(), windows.tolist(), strict=True)]
+        yield doc_id, mark, key, start, windows, alone, np.array(found, dtype=object)
 
     def each(frames: Iterator[pd.DataFrame], rows_of: Callable[..., Iterator[tuple]]
              ) -> Iterator[tuple]:
@@ -143,35 +175,28 @@ def repeated_windows(texts: DataFrame, units: Units) -> DataFrame:
     def marks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return in_frames(each(frames, marks_of), ["mark", "times"])
 
-    def extracts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in in_frames(each(frames, extracts_of), ["mark", "start", "windows", "extract"]):
-            key = word_hashes(rows["extract"].tolist()).view(np.int64)
-            yield rows.assign(key=key, mark=np.where(rows["mark"] == 0, key, rows["mark"]))
-
     def places(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in extracts(frames):
-            yield rows[["mark", "key", "doc_id", "start"]]
+        return in_frames(each(frames, places_of), ["mark", "key", "windows", "again", "row", "start"])
 
-    def contents(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Each extract with its first place, equal ones merged before they move."""
-        for rows in extracts(frames):
-            rows["alone"] = ~rows.duplicated(["mark", "key"], keep=False)
-            yield (rows.sort_values(["doc_id", "start"]).drop_duplicates(["mark", "key"])
-                   [["mark", "key", "windows", "extract", "alone", "doc_id", "start"]])
+    def extracts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return in_frames(each(frames, extracts_of),
+                         ["mark", "key", "start", "windows", "alone", "extract"])
 
     def first_places(rows: pd.DataFrame) -> pd.DataFrame:
         """Runs of windows of each extract whose first places are neighbours too."""
         # Extracts of a document do not overlap in windows, so all windows are in order too.
-        rows = rows.sort_values(["first_doc", "first_start"])
+        rows = rows.sort_values(["doc_id", "start"])
         windows = rows["windows"].to_numpy()
         ends = np.cumsum(windows)
         row = np.repeat(np.arange(len(rows)), windows)
         nth = np.arange(ends[-1]) - (ends - windows)[row]
-        doc, place = rows["first_doc"].to_numpy()[row], rows["first_start"].to_numpy()[row] + nth
+        doc, place = rows["doc_id"].to_numpy()[row], rows["start"].to_numpy()[row] + nth
         kind = units.classes(rows["extract"].tolist())
-        of_kind = np.full(kind.max() + 1, len(kind))
-        np.minimum.at(of_kind, kind, np.arange(len(kind)))
-        first = of_kind[kind]
+        # Rows that share an id can overlap, so the first place is searched by value.
+        order = np.lexsort((place, doc, kind))
+        heads = np.concatenate([[True], kind[order][1:] != kind[order][:-1]])
+        first = np.empty(len(kind), np.int64)
+        first[order] = order[heads][np.cumsum(heads) - 1]
         # An extract with one place says nothing about windows that are first there.
         says = (first != np.arange(len(first))) | ~rows["alone"].to_numpy()[row]
         doc, place = doc[first], place[first]
@@ -199,41 +224,75 @@ def repeated_windows(texts: DataFrame, units: Units) -> DataFrame:
 
     by_mark = Window.partitionBy("mark")
     uses = F.sum("times").over(by_mark) if units.inside else F.count(F.lit(1)).over(by_mark)
-    shared = (texts.where(F.col("doc_id").isNotNull())
-              .mapInPandas(marks, "mark long, doc_id long, times long")
-              .withColumn("uses", uses).where("uses > 1").groupBy("doc_id")
-              .agg(F.collect_list("mark").alias("shared"),
-                   F.collect_list(F.when(F.col("uses") > COMMON, F.col("mark"))).alias("common")))
+    shared = lists_by_id(texts.mapInPandas(marks, "doc_id long, mark long, times long")
+                         .withColumn("uses", uses).where("uses > 1")
+                         .withColumn("common", F.col("uses") > COMMON),
+                         mark="shared", common="common")
     # A left join, so that this and the caller's join can use the same shuffled texts.
-    found = texts.join(shared, "doc_id", "left")
-    # Extracts move once, by mark; the rest of the merging happens where they arrive.
-    distinct = (found.mapInPandas(contents, "mark long, key long, windows long, extract binary, "
-                                            "alone boolean, doc_id long, start long")
-                .repartition("mark").groupBy("mark", "key", "windows", "extract")
-                .agg(F.min(F.struct("doc_id", "start")).alias("first"),
-                     (F.every("alone") & (F.count(F.lit(1)) == 1)).alias("alone"))
-                .select("mark", "key", "windows", "extract", "alone",
-                        F.col("first.doc_id").alias("first_doc"),
-                        F.col("first.start").alias("first_start")))
-    firsts = (distinct.sortWithinPartitions("mark").mapInPandas(
-        resolve, "mark long, key long, nth long, count long, first_doc long, first_start long"))
+    found = numbered.join(shared, "doc_id", "left").mapInPandas(
+        places, "doc_id long, mark long, key long, windows long, again boolean, row int, start long")
+
+    distinct = (found.groupBy("mark", "key")
+                .agg(F.min(F.struct("doc_id", "start", "row", "windows", "again")).alias("first"),
+                     (F.count(F.lit(1)) == 1).alias("alone"))
+                .withColumn("kinds", F.count(F.lit(1)).over(by_mark)))
+    compare = (F.col("kinds") > 1) | F.col("first.again")
+    only = distinct.where(~compare & ~F.col("alone")).select(
+        "mark", "key", F.lit(0).cast("long").alias("nth"), F.col("first.windows").alias("count"),
+        F.col("first.doc_id").alias("first_doc"), F.col("first.start").alias("first_start"))
+    wanted = lists_by_id(distinct.where(compare).select("first.*", "mark", "key", "alone"),
+                         row="rows", mark="marks", key="keys", start="starts", windows="windows",
+                         alone="alone")
+    compared = (numbered.join(wanted, "doc_id")
+                .mapInPandas(extracts, "doc_id long, mark long, key long, start long, "
+                                       "windows long, alone boolean, extract binary")
+                .repartition("mark").sortWithinPartitions("mark")
+                .mapInPandas(resolve, "mark long, key long, nth long, count long, "
+                                      "first_doc long, first_start long"))
 
     here = F.col("start") + F.col("nth")
     earlier = F.col("first_doc") < F.col("doc_id")
     if units.inside:
         earlier = earlier | (F.col("first_start") < here)
-    return (found.mapInPandas(places, "mark long, key long, doc_id long, start long")
-            .join(firsts, ["mark", "key"]).where(earlier)
-            .groupBy("doc_id").agg(F.collect_list(F.struct(here.alias("start"), "count")).alias("runs"))
-            .select("doc_id", F.col("runs.start").alias("starts"),
-                    F.col("runs.count").alias("counts")))
+    return lists_by_id(found.join(only.unionByName(compared), ["mark", "key"]).where(earlier)
+                       .withColumn("start", here), row="rows", start="starts", count="counts")
 
 
-def covered(n: int, starts: np.ndarray | None, counts: np.ndarray | None, window: int
-            ) -> np.ndarray:
-    """Which of ``n`` units lie in one of the windows that ``repeated_windows`` found."""
+def cut_repeats(docs: DataFrame, units: Units, cut: Callable[[str | None, Covered], tuple],
+                columns: str) -> DataFrame:
+    """``doc_id`` and what ``cut`` returns for each text: a tuple of ``columns``.
+
+    ``cut`` gets the text and a function that tells which of its first n units lie in
+    repeated windows. Rows with a null id repeat nothing and are repeated by nothing.
+    """
+    def apply(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = ["doc_id", *(c.split()[0] for c in columns.split(", "))]
+        for frame in frames:
+            rows = []
+            for doc_id, text, row, in_row, starts, counts in frame.itertuples(index=False):
+                runs = None if in_row is None else (starts[in_row == row], counts[in_row == row])
+                rows.append((doc_id, *cut(text, lambda n, runs=runs: covered(n, runs, units.window))))
+            yield pd.DataFrame(rows, columns=names)
+
+    every = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = every.where("doc_id IS NOT NULL")
+    numbered = texts.withColumn(
+        "row", F.row_number().over(Window.partitionBy("doc_id").orderBy("text")))
+    found = numbered.join(repeated_windows(texts, numbered, units), "doc_id", "left")
+    # Null ids never pass through pandas, which would turn the ids beside them into floats.
+    nameless = every.where("doc_id IS NULL").select(
+        F.lit(0).cast("long").alias("doc_id"), "text", F.lit(0).alias("row"),
+        *(F.lit(None).cast("array<long>").alias(c) for c in ("rows", "starts", "counts")))
+    schema = f"doc_id long, {columns}"
+    return found.mapInPandas(apply, schema).unionByName(
+        nameless.mapInPandas(apply, schema).withColumn("doc_id", F.lit(None).cast("long")))
+
+
+def covered(n: int, runs: tuple[np.ndarray, np.ndarray] | None, window: int) -> np.ndarray:
+    """Which of ``n`` units lie in a window of some runs, given by their starts and counts."""
     change = np.zeros(n + 1, np.int64)
-    if starts is not None and len(starts):
+    if runs is not None:
+        starts, counts = runs
         np.add.at(change, starts, 1)
-        np.add.at(change, np.asarray(starts) + np.asarray(counts) + (window - 1), -1)
+        np.add.at(change, starts + counts + (window - 1), -1)
     return np.cumsum(change[:n]) > 0

@@ -10,15 +10,12 @@ matches are streamed in text order from those samples; long ones mark shared str
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm.hashing import run_hashes
-from starforge.llm.repeats import Units, covered, repeated_windows
+from starforge.llm.repeats import Covered, Units, cut_repeats
 from starforge.llm.text import read_table
 
 #: Bytes whose hashes mark the places at which shared strings can lie.
@@ -113,27 +110,21 @@ def byte_units(length: int) -> Units:
 def remove_shared_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     """Texts, as UTF-8 bytes, without strings that a document with a smaller id has too.
 
-    ``docs`` has ``doc_id`` (a whole number, distinct) and ``text``; other columns are
-    ignored. Every byte in a shared string of at least ``length`` bytes is removed; strings
-    are judged on the input and never cross documents. Returns ``doc_id, n_bytes,
-    n_removed, n_spans`` (runs of removed bytes) and ``kept``, binary, as a cut can fall
-    inside a character. Null texts count as empty; short texts and rows with a null id lose
-    nothing.
+    ``docs`` has ``doc_id`` (a whole number) and ``text``; other columns are ignored.
+    Every byte in a shared string of at least ``length`` bytes is removed; strings are judged
+    on the input and never cross documents. Returns ``doc_id, n_bytes, n_removed, n_spans``
+    (runs of removed bytes) and ``kept``, binary, as a cut can fall inside a character. Null
+    texts count as empty; short texts and rows with a null id lose nothing. Rows that share
+    an id are each cut by what smaller ids hold, not by each other.
     """
-    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            rows = []
-            for doc_id, text, starts, counts in zip(
-                    frame["doc_id"], frame["text"], frame["starts"], frame["counts"], strict=True):
-                data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
-                gone = covered(len(data), starts, counts, length)
-                spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
-                rows.append((doc_id, len(data), int(gone.sum()), spans, data[~gone].tobytes()))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
-
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return (texts.join(repeated_windows(texts, byte_units(length)), "doc_id", "left").mapInPandas(
-        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
+    def cut(text: str | None, covered: Covered) -> tuple:
+        data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
+        gone = covered(len(data))
+        spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
+        return len(data), int(gone.sum()), spans, data[~gone].tobytes()
+
+    return cut_repeats(docs, byte_units(length), cut,
+                       "n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def shared_bytes(spark: SparkSession, data_dir: str) -> DataFrame:

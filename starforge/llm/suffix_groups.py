@@ -9,15 +9,12 @@ with the same name are repeats, and all but the first are removed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm.hashing import run_hashes, word_hashes, words_of
-from starforge.llm.repeats import Units, covered, repeated_windows
+from starforge.llm.repeats import Covered, Units, cut_repeats
 from starforge.llm.text import read_table
 
 
@@ -47,26 +44,20 @@ def passage_units(window: int) -> Units:
 def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     """Texts without passages of ``window`` or more words that occur earlier in the corpus.
 
-    ``docs`` has ``doc_id`` (a whole number, distinct) and ``text``; other columns are
-    ignored. Returns ``doc_id, n_words, n_removed, kept`` (the kept words, joined by single
-    spaces). Earlier means in a document with a smaller id, or before in the same document;
-    repeats are judged on the input. Null and empty texts have no words, texts shorter than
-    a window lose nothing, and neither do rows with a null id.
+    ``docs`` has ``doc_id`` (a whole number) and ``text``; other columns are ignored.
+    Returns ``doc_id, n_words, n_removed, kept`` (the kept words, joined by single spaces).
+    Earlier means in a document with a smaller id, or before in the same document; repeats
+    are judged on the input. Null and empty texts have no words, texts shorter than a window
+    lose nothing, and neither do rows with a null id. In rows that share an id, a passage is
+    earlier if it starts at a smaller word number, in whichever of them.
     """
-    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            rows = []
-            for doc_id, text, starts, counts in zip(
-                    frame["doc_id"], frame["text"], frame["starts"], frame["counts"], strict=True):
-                words = words_of(text)
-                gone = covered(len(words), starts, counts, window)
-                kept = b" ".join([w for w, g in zip(words, gone.tolist(), strict=True) if not g])
-                rows.append((doc_id, len(words), int(gone.sum()), kept.decode("utf-8", "replace")))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_words", "n_removed", "kept"])
+    def cut(text: str | None, covered: Covered) -> tuple:
+        words = words_of(text)
+        gone = covered(len(words))
+        kept = b" ".join([w for w, g in zip(words, gone.tolist(), strict=True) if not g])
+        return len(words), int(gone.sum()), kept.decode("utf-8", "replace")
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return (texts.join(repeated_windows(texts, passage_units(window)), "doc_id", "left")
-            .mapInPandas(cut, "doc_id long, n_words long, n_removed long, kept string"))
+    return cut_repeats(docs, passage_units(window), cut, "n_words long, n_removed long, kept string")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
