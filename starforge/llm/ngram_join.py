@@ -135,6 +135,11 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     no link. Null and empty texts have no shingles and no links; rows with a null id
     come back without a group; rows that share an id share a group.
     """
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    # Null ids never pass through pandas, which would turn the ids beside them into floats.
+    nameless = _sampled_sets(docs.where("doc_id IS NULL").withColumn("doc_id", F.lit(0).cast(kind)),
+                             words, percent)
+    docs = docs.where("doc_id IS NOT NULL")
     sampled = materialize(_sampled_sets(docs, words, percent), "sampled-sets")
     same = (sampled.where("n > 0").groupBy("key", "n").agg(F.min("doc_id").alias("same_as")))
     named = materialize(sampled.select("doc_id", "n", "key").join(same, ["key", "n"], "left")
@@ -150,7 +155,6 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
             yield pd.DataFrame({"doc_id": frame["doc_id"], "n": list(map(len, found)),
                                 "shingles": found})
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
     sets = materialize(
         docs.select("doc_id", "text").join(left, "doc_id", "left_semi").dropDuplicates(["doc_id"])
         .mapInPandas(collect_sets, f"doc_id {kind}, n long, shingles array<long>"), "sets")
@@ -183,7 +187,9 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     groups = connected_components(ends, links).withColumnRenamed("v", "same_as")
     return named.join(groups, "same_as", "left").select(
         "doc_id", F.col("n").alias("n_shingles"),
-        F.coalesce("component", "same_as").alias("component_id"))
+        F.coalesce("component", "same_as").alias("component_id")).unionByName(nameless.select(
+            F.lit(None).cast(kind).alias("doc_id"), F.col("n").alias("n_shingles"),
+            F.lit(None).cast(kind).alias("component_id")))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,15 +2,13 @@
 
 Of every window (a fixed number of bytes or words) the smallest hash of its short grams is
 its mark. Equal windows have equal marks, and neighbouring windows mostly share one, so
-marks are few. A mark that occurs once rules its windows out. What is left are extracts that
-span all neighbouring windows with one mark. Their hashes and places move first, and equal
-extracts are merged into one with its first place.
-
-An extract that is the only one of its mark has nothing left to be compared with. The others
-are fetched once each, from the document in which they come first, and sent out by mark. A
-task that gets whole groups finds the first place of every window in them, by the index that
-the calling operator builds. Each group fits into memory: marks with very many places are
-split further, by the content of the window. Texts are shuffled once, by document.
+marks are few. A mark that occurs once rules its windows out. What is left is sent out by
+mark, as extracts that span all neighbouring windows with that mark; equal extracts are
+merged before they move and keep their first place. Each group of extracts fits into
+memory: marks with very many places are split further, by the content of the window.
+
+A task that gets whole groups finds the first place of every window in them, by the index
+that the calling operator builds. Texts are shuffled once, by document.
 """
 
 from __future__ import annotations
@@ -112,15 +110,16 @@ def repeated_windows(texts: DataFrame, numbered: DataFrame, units: Units) -> Dat
     and the number of its windows.
 
     ``texts`` has ``doc_id`` (a whole number, never null) and ``text``; ``numbered`` has a
-    ``row`` too, which tells rows that share an id apart. Earlier means in a document with a smaller id or, if
-    ``units.inside``, at a smaller start under the same id. Documents without such windows
-    have no row.
+    ``row`` too, which tells rows that share an id apart. Earlier means in a document with a
+    smaller id or, if ``units.inside``, at a smaller start under the same id. Documents
+    without such windows have no row.
     """
     span = units.window - units.gram + 1
 
     def runs(text: str | None):
         read = units.read(text)
-        grams = units.grams(read)
+        # 48 bits tell marks apart well enough, and move in less room than 64.
+        grams = units.grams(read) >> np.uint64(16)
         return (read, grams, *marked_runs(grams, span)) if len(grams) >= span else None
 
     def marks_of(doc_id: int, text: str | None) -> Iterator[tuple]:
@@ -134,12 +133,12 @@ def repeated_windows(texts: DataFrame, numbered: DataFrame, units: Units) -> Dat
                 times = np.bincount(at[mark[at] == grams], minlength=len(mark))
             yield doc_id, mark, times
 
-    def places_of(doc_id: int, text: str | None, row: int, shared: np.ndarray | None,
-                  common: np.ndarray | None) -> Iterator[tuple]:
+    def extracts_of(doc_id: int, text: str | None, row: int, shared: np.ndarray | None,
+                    common: np.ndarray | None) -> Iterator[tuple]:
         found = runs(text) if shared is not None else None
         if found is None:
             return
-        read, grams, mark, first, end = found
+        read, _, mark, first, end = found
         keep = np.isin(mark, shared)
         mark, first, end = mark[keep], first[keep], end[keep]
         many = np.isin(mark, shared[common.astype(bool)])
@@ -148,23 +147,9 @@ def repeated_windows(texts: DataFrame, numbered: DataFrame, units: Units) -> Dat
             mark = np.concatenate([mark[~many], np.zeros(len(alone), np.int64)])
             first = np.concatenate([first[~many], alone])
             end = np.concatenate([end[~many], alone + 1])
-        key = word_hashes([units.extract(read, a, b + units.window - 1)
-                           for a, b in zip(first.tolist(), end.tolist(), strict=True)]).view(np.int64)
-        # Windows of one extract can be equal only if its marked gram occurs in it again.
-        again = np.array([units.inside and b - a > 1
-                          and np.count_nonzero(grams[a:b + span - 1].view(np.int64) == m) > 1
-                          for a, b, m in zip(first.tolist(), end.tolist(), mark.tolist(), strict=True)],
-                         dtype=bool)
-        yield (doc_id, np.where(mark == 0, key, mark), key, end - first, again,
-               np.full(len(key), row), first)
-
-    def extracts_of(doc_id: int, text: str | None, row: int, rows: np.ndarray,
-                    *wanted: np.ndarray) -> Iterator[tuple]:
-        mark, key, start, windows, alone = (column[rows == row] for column in wanted)
-        read = units.read(text)
-        found = [units.extract(read, a, a + n + units.window - 1)
-                 for a, n in zip(start.tolist(), windows.tolist(), strict=True)]
-        yield doc_id, mark, key, start, windows, alone, np.array(found, dtype=object)
+        found = [units.extract(read, a, b + units.window - 1)
+                 for a, b in zip(first.tolist(), end.tolist(), strict=True)]
+        yield doc_id, mark, first, end - first, np.full(len(mark), row), np.array(found, dtype=object)
 
     def each(frames: Iterator[pd.DataFrame], rows_of: Callable[..., Iterator[tuple]]
              ) -> Iterator[tuple]:
@@ -175,28 +160,39 @@ def repeated_windows(texts: DataFrame, numbered: DataFrame, units: Units) -> Dat
     def marks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return in_frames(each(frames, marks_of), ["mark", "times"])
 
+    def extracts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in in_frames(each(frames, extracts_of), ["mark", "start", "windows", "row", "extract"]):
+            key = word_hashes(rows["extract"].tolist()).view(np.int64)
+            yield rows.assign(key=key, mark=np.where(rows["mark"] == 0, key, rows["mark"]))
+
     def places(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return in_frames(each(frames, places_of), ["mark", "key", "windows", "again", "row", "start"])
+        for rows in extracts(frames):
+            yield rows[["mark", "key", "doc_id", "row", "start"]]
 
-    def extracts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return in_frames(each(frames, extracts_of),
-                         ["mark", "key", "start", "windows", "alone", "extract"])
+    def contents(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Each extract with its first place, equal ones merged before they move."""
+        for rows in extracts(frames):
+            rows["alone"] = ~rows.duplicated(["mark", "key"], keep=False)
+            yield (rows.sort_values(["doc_id", "start"]).drop_duplicates(["mark", "key"])
+                   [["mark", "key", "windows", "extract", "alone", "doc_id", "start"]])
 
     def first_places(rows: pd.DataFrame) -> pd.DataFrame:
         """Runs of windows of each extract whose first places are neighbours too."""
-        # Extracts of a document do not overlap in windows, so all windows are in order too.
-        rows = rows.sort_values(["doc_id", "start"])
+        rows = rows.sort_values(["first_doc", "first_start"])
         windows = rows["windows"].to_numpy()
         ends = np.cumsum(windows)
         row = np.repeat(np.arange(len(rows)), windows)
         nth = np.arange(ends[-1]) - (ends - windows)[row]
-        doc, place = rows["doc_id"].to_numpy()[row], rows["start"].to_numpy()[row] + nth
+        doc, place = rows["first_doc"].to_numpy()[row], rows["first_start"].to_numpy()[row] + nth
         kind = units.classes(rows["extract"].tolist())
-        # Rows that share an id can overlap, so the first place is searched by value.
-        order = np.lexsort((place, doc, kind))
-        heads = np.concatenate([[True], kind[order][1:] != kind[order][:-1]])
-        first = np.empty(len(kind), np.int64)
-        first[order] = order[heads][np.cumsum(heads) - 1]
+        # Extracts of one text do not overlap in windows, so the windows are in order like
+        # the extracts. Only those of rows that share an id can need sorting.
+        order = np.arange(len(kind))
+        if ((doc[1:] == doc[:-1]) & (place[1:] < place[:-1])).any():
+            order = np.lexsort((place, doc))
+        of_kind = np.empty(kind.max() + 1, np.int64)
+        of_kind[kind[order[::-1]]] = order[::-1]  # the last one written is the first place
+        first = of_kind[kind]
         # An extract with one place says nothing about windows that are first there.
         says = (first != np.arange(len(first))) | ~rows["alone"].to_numpy()[row]
         doc, place = doc[first], place[first]
@@ -229,33 +225,26 @@ def repeated_windows(texts: DataFrame, numbered: DataFrame, units: Units) -> Dat
                          .withColumn("common", F.col("uses") > COMMON),
                          mark="shared", common="common")
     # A left join, so that this and the caller's join can use the same shuffled texts.
-    found = numbered.join(shared, "doc_id", "left").mapInPandas(
-        places, "doc_id long, mark long, key long, windows long, again boolean, row int, start long")
-
-    distinct = (found.groupBy("mark", "key")
-                .agg(F.min(F.struct("doc_id", "start", "row", "windows", "again")).alias("first"),
-                     (F.count(F.lit(1)) == 1).alias("alone"))
-                .withColumn("kinds", F.count(F.lit(1)).over(by_mark)))
-    compare = (F.col("kinds") > 1) | F.col("first.again")
-    only = distinct.where(~compare & ~F.col("alone")).select(
-        "mark", "key", F.lit(0).cast("long").alias("nth"), F.col("first.windows").alias("count"),
-        F.col("first.doc_id").alias("first_doc"), F.col("first.start").alias("first_start"))
-    wanted = lists_by_id(distinct.where(compare).select("first.*", "mark", "key", "alone"),
-                         row="rows", mark="marks", key="keys", start="starts", windows="windows",
-                         alone="alone")
-    compared = (numbered.join(wanted, "doc_id")
-                .mapInPandas(extracts, "doc_id long, mark long, key long, start long, "
-                                       "windows long, alone boolean, extract binary")
-                .repartition("mark").sortWithinPartitions("mark")
-                .mapInPandas(resolve, "mark long, key long, nth long, count long, "
-                                      "first_doc long, first_start long"))
+    found = numbered.join(shared, "doc_id", "left")
+    # Extracts move once, by mark; the rest of the merging happens where they arrive.
+    distinct = (found.mapInPandas(contents, "mark long, key long, windows long, extract binary, "
+                                            "alone boolean, doc_id long, start long")
+                .repartition("mark").groupBy("mark", "key", "windows", "extract")
+                .agg(F.min(F.struct("doc_id", "start")).alias("first"),
+                     (F.every("alone") & (F.count(F.lit(1)) == 1)).alias("alone"))
+                .select("mark", "key", "windows", "extract", "alone",
+                        F.col("first.doc_id").alias("first_doc"),
+                        F.col("first.start").alias("first_start")))
+    firsts = (distinct.sortWithinPartitions("mark").mapInPandas(
+        resolve, "mark long, key long, nth long, count long, first_doc long, first_start long"))
 
     here = F.col("start") + F.col("nth")
     earlier = F.col("first_doc") < F.col("doc_id")
     if units.inside:
         earlier = earlier | (F.col("first_start") < here)
-    return lists_by_id(found.join(only.unionByName(compared), ["mark", "key"]).where(earlier)
-                       .withColumn("start", here), row="rows", start="starts", count="counts")
+    runs_found = (found.mapInPandas(places, "mark long, key long, doc_id long, row int, start long")
+                  .join(firsts, ["mark", "key"]).where(earlier).withColumn("start", here))
+    return lists_by_id(runs_found, row="rows", start="starts", count="counts")
 
 
 def cut_repeats(docs: DataFrame, units: Units, cut: Callable[[str | None, Covered], tuple],

@@ -59,7 +59,7 @@ def http_payload(block: bytes) -> bytes:
         at = stop + 2 + size + 2
 
 
-def records(page_id: int, url: str | None, payload: bytes, original: int | None,
+def records(page_id: str, url: str | None, payload: bytes, original: str | None,
             segment_bytes: int, chunk_bytes: int) -> Iterator[bytes]:
     """The WARC records of one page, each without the line breaks that end it."""
     name = f"<{URN}{page_id}>"
@@ -90,24 +90,26 @@ def write_archives(pages: DataFrame, path: str, segment_bytes: int = 32_768,
                    chunk_bytes: int = 8_192, records_per_file: int = 5_000) -> None:
     """Store ``page_id, url, html`` as gzipped WARC files in the new folder ``path``.
 
-    A null html is an empty payload and a null url is written as ``about:blank``. Of
+    A null html is an empty payload and a null url is written as ``about:blank``. Pages with
+    a null id are left out, as a record is known by its id. Of
     pages with equal payloads the one with the largest id is stored. A file holds at most
     ``records_per_file`` records of at most ``segment_bytes`` and a header, so a reader
     can hold it in memory.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    keyed = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("key"))
+    keyed = pages.where("page_id IS NOT NULL").select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("key"))
     repeated = (keyed.groupBy("key").agg(F.max("page_id").alias("original"),
                                          F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
+    # Ids are text from here on: pandas would turn whole numbers beside nulls into floats.
     marked = keyed.join(repeated, "key", "left").select(
-        "page_id", "url", "payload", F.nullif("original", "page_id").alias("original"))
+        F.col("page_id").cast("string"), "url", "payload",
+        F.nullif("original", "page_id").cast("string").alias("original"))
 
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for page_id, url, html, original in frame.itertuples(index=False):
                 yield pd.DataFrame({"record": list(records(
-                    page_id, url, html, None if pd.isna(original) else int(original),
-                    segment_bytes, chunk_bytes))})
+                    page_id, url, html, original, segment_bytes, chunk_bytes))})
 
     # A text file whose "lines" end as WARC records do is a WARC file.
     (marked.mapInPandas(encode, "record binary").select(F.col("record").cast("string"))
@@ -135,8 +137,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     Rows of revisit records have no payload; their size and digest are those that the
     record states. A record of which segments are missing, or whose parts do not add up to
-    the stated length, has nulls for all three. Records stored more than once, whole or in
-    parts, give one row. An empty folder of archives gives no rows.
+    the stated length, has nulls for all three. A record in
+    segments gives one row, however often they are stored; one in a single piece gives a row
+    each time. An empty folder of archives gives no rows.
     """
     def identifier(value: str | None) -> str | None:
         return value.strip("<>").removeprefix(URN) if value else None
