@@ -10,6 +10,7 @@ passed explicitly.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from starforge.plans import (
     imputation,
     intake,
     network,
+    paths,
     profile,
     reports,
     sketches,
@@ -516,6 +518,13 @@ def export_airports_csv(spark: SparkSession, data_dir: str, out: str | None = No
                                    out or _out(spark, "airports_csv", data_dir))
 
 
+def export_flight_paths(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the path of every flight as GeoJSON to a new folder and read it back."""
+    folder = out or f"{_out(spark, 'flight_paths', data_dir)}/{uuid.uuid4().hex}"
+    paths.write_geojson(paths.flight_paths(_rows(spark, data_dir)), folder)
+    return paths.read_geojson(spark, folder)
+
+
 # ------------------------------------------------------------- streaming ---
 
 def _stream_source(data_dir: str) -> str:
