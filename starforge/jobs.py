@@ -34,6 +34,7 @@ from starforge.plans import (
 from starforge.schemas import FEED_CAP, FLEET_TYPES
 from starforge.session import input_tag, shared_path
 from starforge.sources import tables as src
+from starforge.sources.history_files import read_history
 from starforge.sources.tables import Inputs, table_path
 from starforge.streaming import reports as streams
 from starforge.streaming.landing import one_file_pattern
@@ -94,6 +95,12 @@ def import_lookups_csv(spark: SparkSession, data_dir: str) -> DataFrame:
                               src.scan_airport_lookup_csv(spark, src.csv_path(data_dir, "airport_codes")))
 
 
+def import_published_history(spark: SparkSession, root: str) -> DataFrame:
+    """The star schema of all snapshots that lie below ``root`` as plain CSV files, one
+    folder for each run, with every flight matched to its own aircraft."""
+    return star.star_schema(star.StarSchema(None, materialize=False, **read_history(spark, root)))
+
+
 # ------------------------------------------------------- intake steps ---
 
 def filter_fleet(spark: SparkSession, data_dir: str, fleet: Sequence[str] = FLEET_TYPES
