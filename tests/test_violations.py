@@ -2,25 +2,72 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from starforge import jobs
 from starforge.operators import constraints as C
-from starforge.plans import intake
+from starforge.plans import checks, intake
 from starforge.plans.reports import missing_snapshots
+from starforge.plans.star import build_star
 from starforge.schemas import REPORT_SCHEMA
 from starforge.sources.tables import Inputs, conform, only_snapshots
 
 
 def _violations(df):
-    return sum(r[c] for r in df.collect() for c in df.columns if "violation" in c)
+    return {(r.table_name, r.column_name): r.violations for r in df.collect()}
 
 
 def test_duplicate_and_missing_ids(spark):
     ids = spark.createDataFrame([("s", 0), ("s", 1), ("s", 1), ("s", None), ("t", 1)],
                                 "snapshot_id string, id long")
-    assert _violations(C.check_primary_key({"a": ids}, ["a"])) > 0
-    assert _violations(C.check_primary_key({"a": ids.where("id = 0")}, ["a"])) == 0
+    found = C.check_primary_key({"a": ids, "b": ids.where("id = 0"), "c": ids.where("id > 9")}, ["a", "b", "c"])
+    assert _violations(found) == {("a", "id"): 3, ("b", "id"): 0, ("c", "id"): 0}
+
+
+def test_each_planted_violation_is_counted(spark, small_dir):
+    star = build_star(Inputs.load(spark, small_dir))
+    assert set(_violations(checks.check_foreign_key(star.tables())).values()) == {0}
+    tables = checks.checked_tables(star)
+    label = star.flights_fact.where("origin_airport_id = 0 AND aircraft_id = 0").first().snapshot_id
+    here = F.col("snapshot_id") == label
+
+    def changed(table, column, value, where):
+        df = tables[table]
+        return df.withColumn(column, F.when(here & where, F.lit(value).cast(df.schema[column].dataType))
+                             .otherwise(F.col(column)))
+
+    # One orphan for each reference of the fact that points outside it.
+    for column in ("origin_airport_id", "destination_airport_id", "datetimes_id"):
+        broken = tables | {"flights_fact": changed("flights_fact", column, 10 ** 9, F.col("aircraft_id") == 0)}
+        found = {k: n for k, n in _violations(checks.check_foreign_key(broken)).items() if n}
+        assert found == {("flights_fact", column): 1}
+    # A fact without its aircraft is an orphan, and so is the aircraft without its fact.
+    broken = tables | {"flights_fact": changed("flights_fact", "aircraft_id", 10 ** 9, F.col("aircraft_id") == 0)}
+    assert {k: n for k, n in _violations(checks.check_foreign_key(broken)).items() if n} == {
+        ("flights_fact", "aircraft_id"): 1, ("aircrafts_dim", "id"): 1}
+    broken = tables | {"aircrafts_dim": changed("aircrafts_dim", "airline_id", 10 ** 9, F.col("id") == 0)}
+    assert _violations(checks.check_foreign_key(broken))["aircrafts_dim", "airline_id"] == 1
+
+    nameless = tables | {"airlines_dim": changed("airlines_dim", "airline_iata", None, F.col("id") == 0)}
+    assert _violations(checks.check_not_null(nameless)) == {("airlines_dim", "airline_iata"): 1}
+    assert _violations(checks.check_not_null(tables)) == {("airlines_dim", "airline_iata"): 0}
+
+
+def test_deletes_of_chosen_codes(spark, small_dir, tmp_path):
+    flights = jobs.star_schema(spark, small_dir).collect()
+    airport = Counter(r.origin_iata for r in flights if r.origin_iata).most_common(1)[0][0]
+    left = jobs.cascade_delete_airports(spark, small_dir, [airport], str(tmp_path / "left")).collect()
+    kept = {(r.snapshot_id, r.aircraft_id) for r in flights if airport not in (r.origin_iata, r.destination_iata)}
+    assert {(r.snapshot_id, r.aircraft_id) for r in left} == kept and 0 < len(left) == len(kept) < len(flights)
+    aircraft = spark.read.parquet(str(tmp_path / "left" / "aircrafts_dim")).collect()
+    assert {(r.snapshot_id, r.id) for r in aircraft} == kept
+
+    airline = Counter(r.airline_iata for r in flights if r.airline_iata).most_common(1)[0][0]
+    blocked = jobs.restrict_delete_airlines(spark, small_dir, [airline, "no such code"]).collect()
+    assert {(r.snapshot_id, r.airline_iata): r.references for r in blocked} == Counter(
+        (r.snapshot_id, r.airline_iata) for r in flights if r.airline_iata == airline)
 
 
 def test_values_that_do_not_fit_are_set_aside_as_they_came(spark):
