@@ -1,12 +1,14 @@
 """Score texts by a language model that reads words as subword lattices.
 
-A vocabulary of subword pieces with scores gives every piece a probability. The
-probability of a word is the sum over all ways to cut it into pieces, found by a forward
-recursion over its characters in log space. A text's score is the log probability of its
-words and of its end, whose share is learned from the training documents.
+A vocabulary of subword pieces with scores gives every piece a first probability. How often
+the training documents' words use each piece, over all ways to cut them, corrects it. Words
+of the training documents are pieces as well, so that text like theirs is as likely as it is
+frequent; the vocabulary's pieces spell the words that are new. The probability of a word is
+the sum over all ways to cut it, found by a forward recursion over its characters. A text's
+score is the log probability of its words and of its end.
 
 Beside it stands an add-one estimate from the training documents' word counts. Words are
-counted with partial sums before any shuffle, and the lattice runs once for each distinct
+counted with partial sums before any shuffle, and the lattice runs for each distinct
 word, not for each occurrence. When texts are scored, frequent words (a bounded number, by
 their share of all tokens) are looked up in a broadcast table and only the rest is shuffled.
 """
@@ -15,6 +17,7 @@ from __future__ import annotations
 
 import math
 import os
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
 import pandas as pd
@@ -30,6 +33,10 @@ WORD_START = "▁"
 END = "\n"
 #: Share of probability for characters outside the vocabulary, spelled as bytes.
 SPELLED = 1e-4
+#: Uses of a piece, on average, that its first probability is worth beside the counted ones.
+PRIOR_USES = 0.1
+#: Forward sums below this are scaled up, so that long words do not vanish.
+TINY = 1e-200
 
 
 def piece_scores(model_file: str) -> dict[str, float]:
@@ -49,28 +56,79 @@ def piece_scores(model_file: str) -> dict[str, float]:
     return {p: score - total for p, score in pieces.items()}
 
 
-def log_sum(values: list[float]) -> float:
-    """Log of the sum of numbers given by their logs."""
-    top = max(values)
-    return top + math.log(sum([math.exp(v - top) for v in values]))
+def with_endings(scores: Mapping[str, float]) -> dict[str, float]:
+    """The scores and, with no probability, all endings of pieces that are no pieces."""
+    endings = {piece[i:] for piece in scores for i in range(1, len(piece))}
+    return dict.fromkeys(endings, -math.inf) | dict(scores)
 
 
-def word_log_probability(word: str, scores: Mapping[str, float], longest: int) -> float:
+def word_log_probability(word: str, scores: Mapping[str, float], longest: int,
+                         ways: list[tuple[int, int, str, float]] | None = None) -> float:
     """Natural log of the summed probability of all ways to cut a word into pieces.
 
-    ``longest`` is the length of the longest piece. A character can always be spelled by
-    its bytes, so every word has a probability.
+    ``scores`` has every ending of its pieces (:func:`with_endings`), and ``longest`` is the
+    length of the longest one. A character can always be spelled by its bytes, so every word
+    has a probability. ``ways`` is filled with the pieces that fit: the characters each lies
+    between, and its share among all ways to cut the word up to its end. Spelled characters
+    have the rest.
     """
-    text, forward = WORD_START + word, [0.0]
+    text, forward, scaled = WORD_START + word, [1.0], 0.0
     for stop in range(1, len(text) + 1):
-        spelled = len(text[stop - 1].encode("utf-8", "replace")) * math.log(SPELLED / 256)
-        ways = [forward[-1] + spelled]
-        for start in range(max(0, stop - longest), stop):
+        letter = text[stop - 1]
+        size = 1 if letter < "\x80" else len(letter.encode("utf-8", "replace"))
+        total, start, fitting = forward[-1] * (SPELLED / 256) ** size, stop - 1, []
+        while start >= 0:
             score = scores.get(text[start:stop])
-            if score is not None:
-                ways.append(forward[start] + score)
-        forward.append(log_sum(ways) if len(ways) > 1 else ways[0])
-    return forward[-1]
+            if score is None:  # no piece ends like this
+                break
+            if score > -math.inf:
+                way = forward[start] * math.exp(score)
+                total += way
+                if ways is not None:
+                    fitting.append((start, way))
+            start -= 1
+        if ways is not None:
+            ways += [(start, stop, text[start:stop], way / total) for start, way in fitting]
+        forward.append(total)
+        if total < TINY:
+            forward[-longest:] = [f / TINY for f in forward[-longest:]]
+            scaled += math.log(TINY)
+    return math.log(forward[-1]) + scaled
+
+
+def learn_pieces(words: DataFrame, scores: Mapping[str, float]) -> dict[str, float]:
+    """Scores of the same pieces by how often each is expected in the column ``word``.
+
+    Every distinct word counts once, as new words resemble rare ones more than frequent ones.
+    """
+    known, longest = with_endings(scores), max(map(len, scores))
+
+    def expected(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        uses: dict[str, float] = defaultdict(float)
+        for frame in frames:
+            for word in frame["word"]:
+                ways: list[tuple[int, int, str, float]] = []
+                word_log_probability(word, known, longest, ways)
+                # Share of all ways to cut the word that have a cut at each character.
+                last, cut, spelled = len(word) + 1, [0.0] * (len(word) + 1) + [1.0], 1.0
+                for start, stop, piece, share in reversed(ways):
+                    while last > stop:
+                        cut[last - 1] += cut[last] * spelled
+                        last, spelled = last - 1, 1.0
+                    used = cut[stop] * share
+                    spelled -= share
+                    cut[start] += used
+                    uses[piece] += used
+        yield pd.DataFrame({"piece": list(uses), "uses": list(uses.values())})
+
+    # At most one row for each piece of the vocabulary comes back.
+    rows = (words.select("word").mapInPandas(expected, "piece string, uses double")
+            .groupBy("piece").agg(F.sum("uses").alias("uses")).collect())
+    uses, prior = {r.piece: r.uses for r in rows}, PRIOR_USES * len(scores)
+    total = (sum(uses.values()) + prior) / (1 - SPELLED)
+    first = sum(map(math.exp, scores.values()))
+    return {piece: math.log((uses.get(piece, 0.0) + prior * math.exp(score) / first) / total)
+            for piece, score in scores.items()}
 
 
 def word_table(tokens: DataFrame, scores: Mapping[str, float]) -> tuple[DataFrame, int]:
@@ -81,16 +139,29 @@ def word_table(tokens: DataFrame, scores: Mapping[str, float]) -> tuple[DataFram
     """
     counted = materialize(tokens.groupBy("word").agg(
         F.sum(F.col("train").cast("long")).alias("seen"), F.count(F.lit(1)).alias("uses")), "words")
-    total, kinds = counted.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count_if(F.col("seen") > 0)).first()
-    longest = max(map(len, scores))
-    ends = counted.where(F.col("word") == END).agg(F.sum("seen")).first()[0] or 0
-    end_share = (ends + 1) / (total + 2)
+    is_word = F.col("word") != END
+    total, kinds, in_words, once = counted.agg(
+        F.coalesce(F.sum("seen"), F.lit(0)), F.count_if(F.col("seen") > 0),
+        F.coalesce(F.sum(F.when(is_word, F.col("seen"))), F.lit(0)),
+        F.count_if(is_word & (F.col("seen") == 1))).first()
+    end_share = (total - in_words + 1) / (total + 2)
+    # Words seen once tell how often a word is new.
+    new_share = (once + 1) / (in_words + 2)
+    pieces = learn_pieces(counted.where(is_word & (F.col("seen") > 0)), scores)
+    known, longest = with_endings(pieces), max(map(len, pieces))
+
+    def of_word(word: str, seen: int) -> float:
+        spelled = math.log(new_share) + word_log_probability(word, known, longest)
+        if not seen:
+            return spelled
+        whole = math.log((1 - new_share) * seen / in_words)
+        return whole + math.log1p(math.exp(spelled - whole))
 
     def add_lattice(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             frame["lattice"] = [math.log(end_share) if w == END else
-                                math.log1p(-end_share) + word_log_probability(w, scores, longest)
-                                for w in frame["word"]]
+                                math.log1p(-end_share) + of_word(w, seen)
+                                for w, seen in zip(frame["word"], frame["seen"], strict=True)]
             yield frame
 
     modelled = counted.mapInPandas(add_lattice, "word string, seen long, uses long, lattice double")
@@ -104,7 +175,7 @@ def score_texts(docs: DataFrame, train: Column, scores: Mapping[str, float],
     """Log10 probability of every text under a model learned from some of them.
 
     ``docs`` has ``doc_id`` and ``text``; ``train`` says which rows the model may learn
-    from, and ``scores`` are the pieces' log probabilities. Returns one row per document:
+    from, and ``scores`` are the pieces' first log probabilities. Returns one row per document:
     ``doc_id, n_tokens, n_known`` (seen in training), ``train_tokens, base_score``
     (add-one estimate) and ``score``. Words are separated by white space, with A-Z in
     lower case, and each text has one more token, its end; a null or empty text has only
