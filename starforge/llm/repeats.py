@@ -3,33 +3,37 @@
 Of every window (a fixed number of bytes or words) the smallest hash of its short grams is
 its mark. Equal windows have equal marks, and neighbouring windows mostly share one, so
 marks are few. A mark that occurs once rules its windows out. What is left is sent out by
-mark, as extracts that span all neighbouring windows with that mark; equal extracts are
-merged before they move and keep their first place. Each group of extracts fits into
-memory: marks with very many places are split further, by the content of the window.
-
-A task that gets whole groups finds the first place of every window in them, by the index
-that the calling operator builds. Texts are shuffled once, by document.
+mark, once, as extracts that span all neighbouring windows with that mark. Extracts overlap,
+so they take several times the room of the text they come from; they move compressed, many
+at a time. Marks with very many places are split further, by the content of the window, so
+that the distinct extracts of a mark fit into memory.
+
+A task gets the extracts of a mark in the order of their places and finds the windows that
+came before, by the index that the calling operator builds. Texts are shuffled once, by
+document, compressed too.
 """
 
 from __future__ import annotations
 
+import io
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from starforge.llm.hashing import word_hashes
 
 #: Places of one mark beyond which its windows are dealt out one by one.
 COMMON = 20_000
-#: Bytes of extracts that a task compares at a time, if whole groups allow it. Sorting is
-#: fastest while its tables fit into the processor's cache.
-BATCH_BYTES = 1_000_000
 #: Rows that a task collects from several documents before it passes them on.
 BATCH_ROWS = 50_000
+#: Extracts that a task collects before it compresses them; the more, the smaller they get.
+PACK_ROWS = 200_000
 
 #: Tells which of the first n units of a text are repeated.
 Covered = Callable[[int], np.ndarray]
@@ -75,7 +79,35 @@ def marked_runs(grams: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray, n
     return least[first].view(np.int64), first, np.minimum(first + span, ends[run])
 
 
-def in_frames(pieces: Iterator[tuple], names: list[str]) -> Iterator[pd.DataFrame]:
+def pack(rows: pd.DataFrame) -> bytes:
+    """Rows as one compressed piece."""
+    out = io.BytesIO()
+    rows.reset_index(drop=True).to_feather(out, compression="zstd")
+    return out.getvalue()
+
+
+def unpack(packed: bytes) -> pd.DataFrame:
+    return pd.read_feather(io.BytesIO(packed))
+
+
+@F.pandas_udf(BinaryType())
+def pack_text(texts: pd.Series) -> pd.Series:
+    """Each text as the length of its UTF-8 form, in 8 bytes, and that form compressed."""
+    def packed(text: str) -> bytes:
+        data = text.encode()
+        return len(data).to_bytes(8) + pa.compress(data, "zstd", asbytes=True)
+
+    return texts.map(packed, na_action="ignore")
+
+
+def unpack_text(packed: bytes | None) -> str | None:
+    if packed is None:
+        return None
+    return pa.decompress(packed[8:], int.from_bytes(packed[:8]), "zstd", asbytes=True).decode()
+
+
+def in_frames(pieces: Iterator[tuple], names: list[str], size: int = BATCH_ROWS
+              ) -> Iterator[pd.DataFrame]:
     """Rows of many documents in few frames. A piece is a ``doc_id`` and its columns."""
     def frame(waiting: list[tuple]) -> pd.DataFrame:
         ids, *columns = zip(*waiting, strict=True)
@@ -86,7 +118,7 @@ def in_frames(pieces: Iterator[tuple], names: list[str]) -> Iterator[pd.DataFram
     for piece in pieces:
         waiting.append(piece)
         rows += len(piece[1])
-        if rows >= BATCH_ROWS:
+        if rows >= size:
             yield frame(waiting)
             waiting, rows = [], 0
     if waiting:
@@ -109,8 +141,8 @@ def repeated_windows(texts: DataFrame, numbered: DataFrame, units: Units) -> Dat
     The arrays list runs of neighbouring windows: the row that each lies in, its first window
     and the number of its windows.
 
-    ``texts`` has ``doc_id`` (a whole number, never null) and ``text``; ``numbered`` has a
-    ``row`` too, which tells rows that share an id apart. Earlier means in a document with a
+    ``texts`` has ``doc_id`` (a whole number, never null) and ``text``; ``numbered`` has the
+    texts compressed and a ``row``, which tells rows that share an id apart. Earlier means in a document with a
     smaller id or, if ``units.inside``, at a smaller start under the same id. Documents
     without such windows have no row.
     """
@@ -124,8 +156,7 @@ def repeated_windows(texts: DataFrame, numbered: DataFrame, units: Units) -> Dat
 
     def marks_of(doc_id: int, text: str | None) -> Iterator[tuple]:
         if found := runs(text):
-            grams, mark = found[1].view(np.int64), np.unique(found[2])
-            times = np.ones(len(mark), np.int64)
+            grams, (mark, times) = found[1].view(np.int64), np.unique(found[2], return_counts=True)
             if units.inside:
                 # Equal windows have the marked gram in one place each, even if they are
                 # neighbours with one mark.
@@ -133,22 +164,25 @@ def repeated_windows(texts: DataFrame, numbered: DataFrame, units: Units) -> Dat
                 times = np.bincount(at[mark[at] == grams], minlength=len(mark))
             yield doc_id, mark, times
 
-    def extracts_of(doc_id: int, text: str | None, row: int, shared: np.ndarray | None,
+    def extracts_of(doc_id: int, packed: bytes | None, row: int, shared: np.ndarray | None,
                     common: np.ndarray | None) -> Iterator[tuple]:
-        found = runs(text) if shared is not None else None
+        found = runs(unpack_text(packed)) if shared is not None else None
         if found is None:
             return
         read, _, mark, first, end = found
-        keep = np.isin(mark, shared)
+        among = np.sort(shared)
+        keep = among[np.minimum(np.searchsorted(among, mark), len(among) - 1)] == mark
         mark, first, end = mark[keep], first[keep], end[keep]
-        many = np.isin(mark, shared[common.astype(bool)])
-        if many.any():  # one window each, marked by their content alone
+        alone = np.zeros(0, np.int64)
+        if common.any():  # one window each, marked by their content alone
+            many = np.isin(mark, shared[common.astype(bool)])
             alone = np.concatenate(list(map(np.arange, first[many], end[many])))
-            mark = np.concatenate([mark[~many], np.zeros(len(alone), np.int64)])
-            first = np.concatenate([first[~many], alone])
+            mark, first = np.concatenate([mark[~many], alone]), np.concatenate([first[~many], alone])
             end = np.concatenate([end[~many], alone + 1])
         found = [units.extract(read, a, b + units.window - 1)
                  for a, b in zip(first.tolist(), end.tolist(), strict=True)]
+        if len(alone):
+            mark[-len(alone):] = word_hashes(found[-len(alone):]).view(np.int64)
         yield doc_id, mark, first, end - first, np.full(len(mark), row), np.array(found, dtype=object)
 
     def each(frames: Iterator[pd.DataFrame], rows_of: Callable[..., Iterator[tuple]]
@@ -160,91 +194,75 @@ def repeated_windows(texts: DataFrame, numbered: DataFrame, units: Units) -> Dat
     def marks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return in_frames(each(frames, marks_of), ["mark", "times"])
 
-    def extracts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in in_frames(each(frames, extracts_of), ["mark", "start", "windows", "row", "extract"]):
-            key = word_hashes(rows["extract"].tolist()).view(np.int64)
-            yield rows.assign(key=key, mark=np.where(rows["mark"] == 0, key, rows["mark"]))
-
-    def places(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in extracts(frames):
-            yield rows[["mark", "key", "doc_id", "row", "start"]]
-
-    def contents(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Each extract with its first place, equal ones merged before they move."""
-        for rows in extracts(frames):
-            rows["alone"] = ~rows.duplicated(["mark", "key"], keep=False)
-            yield (rows.sort_values(["doc_id", "start"]).drop_duplicates(["mark", "key"])
-                   [["mark", "key", "windows", "extract", "alone", "doc_id", "start"]])
-
-    def first_places(rows: pd.DataFrame) -> pd.DataFrame:
-        """Runs of windows of each extract whose first places are neighbours too."""
-        rows = rows.sort_values(["first_doc", "first_start"])
-        windows = rows["windows"].to_numpy()
-        ends = np.cumsum(windows)
+    def packs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Extracts of many documents, compressed together by the part they belong to."""
+        names = ["mark", "start", "windows", "row", "extract"]
+        for rows in in_frames(each(frames, extracts_of), names, PACK_ROWS):
+            groups = rows.groupby(rows["mark"].to_numpy() % parts)
+            yield pd.DataFrame([(part, pack(group)) for part, group in groups], columns=["part", "pack"])
+
+    def unpacked(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield from map(unpack, frame["pack"])
+
+    def repeats_in(rows: pd.DataFrame, known: int) -> pd.DataFrame:
+        """Runs of repeated windows in all rows but the first ``known``, which came before."""
+        mark, doc, start, windows = (rows[c].to_numpy() for c in ("mark", "doc_id", "start", "windows"))
+        code, distinct = pd.factorize(rows["extract"])
+        kind = units.classes(distinct.tolist())
+        # Where the windows of each distinct extract begin in ``kind``.
+        sizes = np.empty(len(distinct), np.int64)
+        sizes[code] = windows
+        begin = np.cumsum(sizes) - sizes
+
         row = np.repeat(np.arange(len(rows)), windows)
-        nth = np.arange(ends[-1]) - (ends - windows)[row]
-        doc, place = rows["first_doc"].to_numpy()[row], rows["first_start"].to_numpy()[row] + nth
-        kind = units.classes(rows["extract"].tolist())
-        # Extracts of one text do not overlap in windows, so the windows are in order like
-        # the extracts. Only those of rows that share an id can need sorting.
-        order = np.arange(len(kind))
-        if ((doc[1:] == doc[:-1]) & (place[1:] < place[:-1])).any():
-            order = np.lexsort((place, doc))
+        nth = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
+        kind, doc_of, place = kind[begin[code[row]] + nth], doc[row], start[row] + nth
+        # Extracts of one text do not overlap in windows, so the windows of a mark are in
+        # order like the extracts. Only those of rows that share an id can need sorting.
+        order = np.arange(len(row))
+        same = (doc_of[1:] == doc_of[:-1]) & (mark[row[1:]] == mark[row[:-1]])
+        if (same & (place[1:] < place[:-1])).any():
+            order = np.lexsort((place, doc_of))
         of_kind = np.empty(kind.max() + 1, np.int64)
         of_kind[kind[order[::-1]]] = order[::-1]  # the last one written is the first place
         first = of_kind[kind]
-        # An extract with one place says nothing about windows that are first there.
-        says = (first != np.arange(len(first))) | ~rows["alone"].to_numpy()[row]
-        doc, place = doc[first], place[first]
-        follows = (nth[1:] > 0) & says[:-1] & (doc[1:] == doc[:-1]) & (place[1:] == place[:-1] + 1)
-        heads = np.flatnonzero(says & ~np.concatenate([[False], follows]))
-        stops = np.flatnonzero(says & ~np.concatenate([follows & says[1:], [False]]))
-        return pd.DataFrame({
-            "mark": rows["mark"].to_numpy()[row[heads]], "key": rows["key"].to_numpy()[row[heads]],
-            "nth": nth[heads], "count": stops - heads + 1,
-            "first_doc": doc[heads], "first_start": place[heads]})
+        again = doc_of[first] < doc_of
+        if units.inside:
+            again |= place[first] < place
+        again &= row >= known
+        follows = (nth[1:] > 0) & again[:-1] & again[1:]
+        heads = np.flatnonzero(again & ~np.concatenate([[False], follows]))
+        stops = np.flatnonzero(again & ~np.concatenate([follows, [False]]))
+        return pd.DataFrame({"doc_id": doc_of[heads], "row": rows["row"].to_numpy()[row[heads]],
+                             "start": place[heads], "count": stops - heads + 1})
 
     def resolve(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        waiting, size = [], 0
+        """Takes rows by mark and place. Of a mark that goes on in the next frame, each
+        distinct extract is kept with its first place."""
+        known = None
         for frame in frames:
-            waiting.append(frame)
-            size += int(frame["extract"].map(len).sum())
-            if size >= BATCH_BYTES:
-                rows = pd.concat(waiting, ignore_index=True)
-                last = rows["mark"] == rows["mark"].iloc[-1]  # its group may go on
-                if not last.all():
-                    yield first_places(rows[~last])
-                    waiting, size = [rows[last]], int(rows["extract"][last].map(len).sum())
-        if waiting:
-            yield first_places(pd.concat(waiting, ignore_index=True))
+            if len(frame):
+                rows = pd.concat([known, frame], ignore_index=True)
+                yield repeats_in(rows, len(rows) - len(frame))
+                known = rows[rows["mark"] == rows["mark"].iloc[-1]].drop_duplicates("extract")
 
     by_mark = Window.partitionBy("mark")
-    uses = F.sum("times").over(by_mark) if units.inside else F.count(F.lit(1)).over(by_mark)
+    places = F.sum("times").over(by_mark)
+    uses = places if units.inside else F.count(F.lit(1)).over(by_mark)
     shared = lists_by_id(texts.mapInPandas(marks, "doc_id long, mark long, times long")
-                         .withColumn("uses", uses).where("uses > 1")
-                         .withColumn("common", F.col("uses") > COMMON),
+                         .withColumn("uses", uses).withColumn("common", places > COMMON)
+                         .where("uses > 1"),
                          mark="shared", common="common")
     # A left join, so that this and the caller's join can use the same shuffled texts.
     found = numbered.join(shared, "doc_id", "left")
-    # Extracts move once, by mark; the rest of the merging happens where they arrive.
-    distinct = (found.mapInPandas(contents, "mark long, key long, windows long, extract binary, "
-                                            "alone boolean, doc_id long, start long")
-                .repartition("mark").groupBy("mark", "key", "windows", "extract")
-                .agg(F.min(F.struct("doc_id", "start")).alias("first"),
-                     (F.every("alone") & (F.count(F.lit(1)) == 1)).alias("alone"))
-                .select("mark", "key", "windows", "extract", "alone",
-                        F.col("first.doc_id").alias("first_doc"),
-                        F.col("first.start").alias("first_start")))
-    firsts = (distinct.sortWithinPartitions("mark").mapInPandas(
-        resolve, "mark long, key long, nth long, count long, first_doc long, first_start long"))
-
-    here = F.col("start") + F.col("nth")
-    earlier = F.col("first_doc") < F.col("doc_id")
-    if units.inside:
-        earlier = earlier | (F.col("first_start") < here)
-    runs_found = (found.mapInPandas(places, "mark long, key long, doc_id long, row int, start long")
-                  .join(firsts, ["mark", "key"]).where(earlier).withColumn("start", here))
-    return lists_by_id(runs_found, row="rows", start="starts", count="counts")
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    extracts = (found.mapInPandas(packs, "part int, pack binary").repartitionById(parts, "part")
+                .mapInPandas(unpacked, "doc_id long, mark long, start long, windows long, row int, "
+                                       "extract binary"))
+    again = extracts.sortWithinPartitions("mark", "doc_id", "start").mapInPandas(
+        resolve, "doc_id long, row int, start long, count long")
+    return lists_by_id(again, row="rows", start="starts", count="counts")
 
 
 def cut_repeats(docs: DataFrame, units: Units, cut: Callable[[str | None, Covered], tuple],
@@ -258,19 +276,19 @@ def cut_repeats(docs: DataFrame, units: Units, cut: Callable[[str | None, Covere
         names = ["doc_id", *(c.split()[0] for c in columns.split(", "))]
         for frame in frames:
             rows = []
-            for doc_id, text, row, in_row, starts, counts in frame.itertuples(index=False):
+            for doc_id, packed, row, in_row, starts, counts in frame.itertuples(index=False):
                 runs = None if in_row is None else (starts[in_row == row], counts[in_row == row])
-                rows.append((doc_id, *cut(text, lambda n, runs=runs: covered(n, runs, units.window))))
+                rows.append((doc_id, *cut(unpack_text(packed), lambda n, runs=runs: covered(n, runs, units.window))))
             yield pd.DataFrame(rows, columns=names)
 
     every = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     texts = every.where("doc_id IS NOT NULL")
-    numbered = texts.withColumn(
+    numbered = texts.withColumn("text", pack_text("text")).withColumn(
         "row", F.row_number().over(Window.partitionBy("doc_id").orderBy("text")))
     found = numbered.join(repeated_windows(texts, numbered, units), "doc_id", "left")
     # Null ids never pass through pandas, which would turn the ids beside them into floats.
     nameless = every.where("doc_id IS NULL").select(
-        F.lit(0).cast("long").alias("doc_id"), "text", F.lit(0).alias("row"),
+        F.lit(0).cast("long").alias("doc_id"), pack_text("text").alias("text"), F.lit(0).alias("row"),
         *(F.lit(None).cast("array<long>").alias(c) for c in ("rows", "starts", "counts")))
     schema = f"doc_id long, {columns}"
     return found.mapInPandas(apply, schema).unionByName(

@@ -1,7 +1,7 @@
 """Remove strings that documents share, by a run-length compressed Burrows-Wheeler index.
 
 Text that can repeat is dealt out to tasks (``repeats``), and each task indexes what it gets.
-Sorting all suffixes puts equal strings next to each other, and the character before each
+Sorting its suffixes puts equal strings next to each other, and the character before each
 suffix gives the Burrows-Wheeler transform, which consists of few runs if the text repeats
 itself. How far a suffix matches the one before it has to be compared only at the first
 place of each run: anywhere else the match is that of the previous position, less one. The
@@ -24,51 +24,56 @@ GRAM = 16
 
 def eight_bytes(data: np.ndarray) -> np.ndarray:
     """The 8 bytes from each position on as one number in text order, zeros after the end."""
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    view = np.lib.stride_tricks.sliding_window_view(padded, 8)[:len(data)]
-    return np.ascontiguousarray(view).view(">u8").ravel().astype(np.uint64)
+    out = np.concatenate([data, np.zeros(7, np.uint8)]).astype(np.uint64)
+    for width in (1, 2, 4):
+        out = (out[:-width] << np.uint64(8 * width)) | out[width:]
+    return out
 
 
-def suffix_order(packed: np.ndarray, depth: int) -> np.ndarray:
-    """Positions of a text in the order of the ``depth`` or more bytes that follow each.
+def suffix_order(packed: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
+    """Order of the positions ``starts`` by the ``depth`` or more bytes that follow each.
 
-    Prefix doubling: ranks by some bytes, taken twice, give ranks by twice as many.
+    Ranks by some bytes, taken three times, give ranks by three times as many. Three ranks
+    fit into one number in texts of up to two million bytes; in longer ones, two do.
     """
-    n, key, width = len(packed), packed, 8
-    while True:
+    n, width = len(packed), 8
+    key = packed if width < depth else packed[starts]
+    times = 3 if n < 2**21 - 1 else 2
+    while width < depth:
         order = np.argsort(key)
         ranked = key[order]
-        level = np.cumsum(np.concatenate([[False], ranked[1:] != ranked[:-1]]))
-        if width >= depth or level[-1] == n - 1:
-            return order
-        rank = np.empty(n, np.int64)
-        rank[order] = level
-        key = rank * (n + 1)
-        key[:-width] += rank[width:] + 1
-        width *= 2
+        rank = np.zeros(n + times * width, np.int64)
+        rank[order] = np.cumsum(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
+        at = np.arange(n) if width * times < depth else starts
+        key = rank[at]
+        for i in range(1, times):
+            key = key * (n + 1) + rank[at + i * width]
+        width *= times
+    return np.argsort(key)
 
 
 def shared_strings(extracts: list[bytes], length: int) -> np.ndarray:
     """A number for each string of ``length`` bytes in the extracts, equal for equal strings."""
     # Byte values are shifted so that 0 can end an extract; 255 does not occur in UTF-8.
     text = np.frombuffer(b"\xff".join(extracts) + b"\xff", np.uint8) + np.uint8(1)
-    n, places = len(text), np.arange(len(text))
-    packed = eight_bytes(text)
-    order = suffix_order(packed, length)
-    before, row = text[order - 1], np.empty(n, np.int64)
+    n, packed = len(text), eight_bytes(text)
+    sizes = np.fromiter(map(len, extracts), np.int64, len(extracts)) + 1
+    left = np.repeat(np.cumsum(sizes) - 1, sizes) - np.arange(n)
+    # Only suffixes that begin with a whole string are indexed.
+    starts = np.flatnonzero(left >= length)
+    order = suffix_order(packed, starts, length)
+    suffix, places = starts[order], np.arange(len(starts))
+    before, row = text[suffix - 1], np.empty(len(starts), np.int64)
     row[order] = places
-    # Suffixes that agree beyond the depth of the order can lie in another order than the
-    # ones before them. Such a place starts a run too.
-    moved = row[order[1:] - 1] != row[order[:-1] - 1] + 1
-    head = np.concatenate([[True], (before[1:] != before[:-1]) | (before[1:] == 0) | moved])
-
-    ends = np.flatnonzero(text == 0)
-    left = ends[np.searchsorted(ends, places)] - places
+    # Where the suffixes one byte longer are not neighbours, a run starts too: they are not
+    # indexed, or agree beyond the depth of the order and can lie in another order.
+    longer = np.concatenate([[-2], np.where(starts[1:] == starts[:-1] + 1, row[:-1], -2)])[order]
+    head = np.concatenate([[True], (before[1:] != before[:-1]) | (longer[1:] != longer[:-1] + 1)])
 
     # Matches at the run heads, in steps of eight bytes and then of one, until the end of
     # the extract is passed.
     rows = np.flatnonzero(head)[1:]
-    a, b, match = order[rows], order[rows - 1], np.zeros(len(rows), np.int64)
+    a, b, match = suffix[rows], suffix[rows - 1], np.zeros(len(rows), np.int64)
     for values, step in ((packed, 8), (text, 1)):
         open_ = np.arange(len(rows))
         while len(open_):
@@ -77,14 +82,14 @@ def shared_strings(extracts: list[bytes], length: int) -> np.ndarray:
             open_, x, y = open_[going], x[going], y[going]
             open_ = open_[values[x] == values[y]]
             match[open_] += step
-    sampled, known = np.zeros(n, np.int64), np.zeros(n, bool)
-    sampled[a], known[a], known[order[0]] = match, True, True
+    sampled, known = np.zeros(len(starts), np.int64), np.zeros(len(starts), bool)
+    sampled[order[rows]], known[order[rows]], known[order[0]] = match, True, True
     last = np.maximum.accumulate(np.where(known, places, 0))
     streamed = sampled[last] - (places - last)
 
-    number = np.empty(n, np.int64)
+    number = np.empty(len(starts), np.int64)
     number[order] = np.cumsum(streamed[order] < length)
-    return number[left >= length]
+    return number
 
 
 def byte_units(length: int) -> Units:
@@ -96,8 +101,8 @@ def byte_units(length: int) -> Units:
         if gram < 8:
             return run_hashes(data.astype(np.uint64), gram)
         packed = eight_bytes(data)[:len(data) - 7]
-        both = np.stack([packed[:len(data) - gram + 1], packed[gram - 8:]])
-        mixed = (both[0] * np.uint64(0x9E3779B97F4A7C15)) ^ (both[1] * np.uint64(0xC2B2AE3D27D4EB4F))
+        mixed = ((packed[:len(data) - gram + 1] * np.uint64(0x9E3779B97F4A7C15))
+                 ^ (packed[gram - 8:] * np.uint64(0xC2B2AE3D27D4EB4F)))
         return (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
 
     return Units(
