@@ -1,11 +1,11 @@
 """Exactly-once landing of streamed reports.
 
 Every micro-batch appends the reports it brings that no earlier batch landed
-(one row per ``ingest_seq``) to a Parquet table partitioned by
-``snapshot_id`` and batch id. The table is the stream's memory of what it has
-seen: the check reads only partitions between the first and last snapshot of the batch, and
+(one row per ``ingest_seq``) to a Parquet table partitioned by batch id, with
+files in the order of ``snapshot_id``. The table is the stream's memory of what it has
+seen: the check reads only snapshots between the first and last one of the batch, and
 only rows of earlier batches, so re-running a batch after a failure finds the
-same new rows and overwrites its own partitions. Nothing is kept in executor
+same new rows and overwrites its own partition. Nothing is kept in executor
 memory between batches, and state grows on the shared file system, not in a
 state store.
 """
@@ -18,9 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.schemas import REPORT_SCHEMA
-from starforge.session import materialize
-from starforge.sources.publish import by_snapshot
-from starforge.sources.tables import only_snapshots
+from starforge.sources.publish import ROWS_PER_FILE
 
 BATCH_COL = "_batch"
 
@@ -57,19 +55,18 @@ def land_new_reports(batch: DataFrame, batch_id: int, table: str) -> DataFrame:
     """Append the reports of ``batch`` not landed by an earlier batch and
     return them (read back from the table)."""
     spark = batch.sparkSession
-    rows = batch.dropDuplicates(["ingest_seq"])
-    touched = rows.select("snapshot_id").distinct()
-    earlier = (only_snapshots(read_landed(spark, table), touched)
-               .where(F.col(BATCH_COL) < batch_id)
-               .select("snapshot_id", "ingest_seq"))
-    new = (rows.join(earlier, on=["snapshot_id", "ingest_seq"], how="left_anti")
-           .withColumn(BATCH_COL, F.lit(batch_id).cast("long")))
-    # Materialized first: the write replaces partitions of the table it reads.
-    new = materialize(new, "landing")
-    (by_snapshot(new, "ingest_seq").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("snapshot_id", BATCH_COL).parquet(table))
-    return new
+    if batch_id > 0:
+        low, high = batch.agg(F.min("snapshot_id"), F.max("snapshot_id")).first()
+        earlier = (read_landed(spark, table)
+                   .where((F.col(BATCH_COL) < batch_id) & F.col("snapshot_id").between(F.lit(low), F.lit(high))))
+        batch = batch.join(earlier, on=["snapshot_id", "ingest_seq"], how="left_anti")
+    # One shuffle serves the search for repeats and the order of the files.
+    keys = ["snapshot_id", "_part"]
+    new = (batch.withColumn("_part", F.floor(F.col("ingest_seq") / ROWS_PER_FILE)).repartition(*keys)
+           .dropDuplicates([*keys, "ingest_seq"]).drop("_part").sortWithinPartitions("snapshot_id"))
+    folder = f"{table}/{BATCH_COL}={batch_id}"
+    new.write.mode("overwrite").parquet(folder)
+    return spark.read.schema(REPORT_SCHEMA).parquet(folder)
 
 
 def landed_reports(spark: SparkSession, table: str) -> DataFrame:

@@ -18,6 +18,7 @@ from starforge.plans.reports import count_flights, latest_position_per_aircraft
 from starforge.plans.star import clean_flights
 from starforge.sources.tables import Inputs, table_path
 from starforge.streaming import reports as streams
+from starforge.streaming.landing import one_file_pattern
 from starforge.streaming.snapshots import stream_snapshots
 
 FILES = 6
@@ -105,6 +106,16 @@ def test_dedup_and_hourly_counts(spark, small_dir, landing):
     assert _rows(hourly, cols) == _rows(want, cols)
 
 
+def test_a_batch_lands_in_few_files_whatever_its_snapshots(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="run-stream-")
+    source = one_file_pattern(table_path(small_dir, "position_reports"))
+    counts = streams.stream_flight_counts(spark, source, root)
+    snapshots = counts.select("snapshot_id").distinct().count()
+    for table in ("reports",):
+        files = [f for _, _, names in os.walk(f"{root}/{table}") for f in names if f.endswith(".parquet")]
+        assert 0 < len(files) < snapshots
+
+
 def test_latest_positions_equal_batch(spark, small_dir, landing):
     root = tempfile.mkdtemp(prefix="run-stream-")
     live = _run_twice(landing, lambda src: streams.stream_latest_positions(
