@@ -5,7 +5,7 @@ Every batch first lands its new reports (``landing.land_new_reports``) and
 then refreshes the job's output from what changed:
 
 - outputs keyed by snapshot are recomputed for the snapshots the batch
-  touched, from the landed table, and replace those snapshot partitions;
+  touched, from the landed table, and replace what earlier batches stored;
 - additive outputs store the batch's own contribution in a partition named by
   the batch id, so a re-run batch replaces its contribution.
 
@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.operators.versions import VersionedTable
@@ -77,14 +77,15 @@ def stream_dedup_reports(spark: SparkSession, source: str, root: str,
 
 # --------------------------------------------------------- flight counts ---
 
-FLIGHT_COUNT_SCHEMA = "aircraft_code string, flights long, snapshot_id string"
+FLIGHT_COUNT_SCHEMA = "snapshot_id string, aircraft_code string, flights long, _batch long"
 
 
 def stream_flight_counts(spark: SparkSession, source: str, root: str,
                          fleet: Sequence[str] = FLEET_TYPES,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct fleet flights per snapshot and type, refreshed for every
-    snapshot a batch touches."""
+    snapshot a batch touches. Each batch stores its counts under its batch id;
+    those of a snapshot's last batch are the result."""
     table, counts = f"{root}/reports", f"{root}/flight_counts"
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
@@ -94,12 +95,12 @@ def stream_flight_counts(spark: SparkSession, source: str, root: str,
         fresh = (rows.where(F.col("aircraft_code").isin(list(fleet)))
                  .groupBy("snapshot_id", "aircraft_code")
                  .agg(F.count_distinct("flight_id").alias("flights")))
-        _replace_partitions(fresh.select("aircraft_code", "flights", "snapshot_id"), counts,
-                            ["snapshot_id"])
+        fresh.write.mode("overwrite").parquet(f"{counts}/{BATCH_COL}={batch_id}")
 
     run_stream(spark, source, f"{root}/_checkpoint", on_batch, max_files_per_trigger)
-    return _read_or_empty(spark, counts, FLIGHT_COUNT_SCHEMA).select(
-        "snapshot_id", "aircraft_code", "flights")
+    last = F.max(BATCH_COL).over(Window.partitionBy("snapshot_id"))
+    return (_read_or_empty(spark, counts, FLIGHT_COUNT_SCHEMA).withColumn("_last", last)
+            .where(F.col(BATCH_COL) == F.col("_last")).select("snapshot_id", "aircraft_code", "flights"))
 
 
 # ------------------------------------------------- hourly airline counts ---

@@ -111,7 +111,7 @@ def test_a_batch_lands_in_few_files_whatever_its_snapshots(spark, small_dir):
     source = one_file_pattern(table_path(small_dir, "position_reports"))
     counts = streams.stream_flight_counts(spark, source, root)
     snapshots = counts.select("snapshot_id").distinct().count()
-    for table in ("reports",):
+    for table in ("reports", "flight_counts"):
         files = [f for _, _, names in os.walk(f"{root}/{table}") for f in names if f.endswith(".parquet")]
         assert 0 < len(files) < snapshots
 
