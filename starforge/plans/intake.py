@@ -81,16 +81,19 @@ def quarantine_reports(reports: DataFrame, fleet: Sequence[str] = FLEET_TYPES) -
     back, rather than with a window, so a flight with a huge number of reports
     is split across tasks by AQE's skew-join handling.
     """
-    rows = sentinel_to_null(reports.distinct())
-    fleet_ok = F.col("aircraft_code").isin(list(fleet))
-    firsts = (rows.where(fleet_ok).groupBy(*FLIGHT_KEY)
+    known = sentinel_to_null(reports.select("ingest_seq", *FLIGHT_KEY, "aircraft_code", "aircraft_registration"))
+    # Copies of a report share its number, so these few columns tell reports apart.
+    rows = known.select("ingest_seq", *FLIGHT_KEY,
+                        F.coalesce(F.col("aircraft_code").isin(list(fleet)), F.lit(False)).alias("_in_fleet"),
+                        F.col("aircraft_registration").isNotNull().alias("_registered")).distinct()
+    firsts = (known.where(F.col("aircraft_code").isin(list(fleet))).groupBy(*FLIGHT_KEY)
               .agg(F.min("ingest_seq").alias("_first_seq"))
               .withColumnsRenamed({"snapshot_id": "_s", "flight_id": "_f"}))
     same_flight = (F.col("snapshot_id") == F.col("_s")) & F.col("flight_id").eqNullSafe(F.col("_f"))
     flagged = rows.join(firsts, on=same_flight, how="left").drop("_s", "_f")
-    reason = (F.when(~fleet_ok | F.col("aircraft_code").isNull(), "out_of_fleet")
+    reason = (F.when(~F.col("_in_fleet"), "out_of_fleet")
               .when(F.col("ingest_seq") > F.col("_first_seq"), "duplicate_flight")
-              .when(F.col("aircraft_registration").isNull(), "missing_registration"))
+              .when(~F.col("_registered"), "missing_registration"))
     return (flagged.withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select("ingest_seq", "snapshot_id", "flight_id", "reason"))
 

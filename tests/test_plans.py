@@ -11,6 +11,8 @@ import re
 import pytest
 
 from starforge import jobs
+from starforge.plans import intake
+from starforge.sources.tables import Inputs
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
              "BroadcastNestedLoopJoin", "FlatMapGroupsInPandas")
@@ -41,3 +43,9 @@ def test_fleet_filter_reaches_the_scan(spark, small_dir):
     text = plan_text(jobs.clean_flights(spark, small_dir))
     assert re.search(r"PushedFilters: \[In\(aircraft_code", text)
     assert "ReadSchema" in text and "received_at" not in text.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_quarantine_moves_only_the_columns_it_needs(spark, small_dir):
+    text = plan_text(intake.quarantine_reports(Inputs.load(spark, small_dir).reports))
+    for scan in text.split("ReadSchema")[1:]:
+        assert "latitude" not in scan.split("\n")[0]
