@@ -12,8 +12,8 @@ table is empty gets a header-only file, so every published snapshot has all
 five tables.
 
 The five tables are not written atomically, so readers trust a snapshot only
-when its marker says ``complete``. Before any table is rewritten the markers of
-the snapshots being published are replaced by ``publishing`` ones;
+when its marker says ``complete``. Before any table is rewritten the markers that
+the snapshots being published have so far are replaced by ``publishing`` ones;
 dimensions are written before the fact; the ``complete`` markers, carrying the
 row count of every table, are written last. They also name the airport codes
 that the lookup could not resolve, so that a later lookup row for one of them
@@ -56,11 +56,14 @@ def by_snapshot(df: DataFrame, split_col: str | None, rows_per_file: int = ROWS_
                 ) -> DataFrame:
     """Rows grouped into tasks by snapshot before a partitioned write, so each
     snapshot folder gets one file per ``rows_per_file`` rows instead of one
-    file per upstream task; a large snapshot is still spread over tasks."""
+    file per upstream task; a large snapshot is still spread over tasks.
+
+    The number of tasks is given, as adaptive execution would merge those of a small
+    table into one, which then opens the files of all snapshots one after the other."""
     keys = [F.col("snapshot_id")]
     if split_col:
         keys.append(F.floor(F.col(split_col) / F.lit(rows_per_file)))
-    return df.repartition(*keys)
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 class SnapshotPublisher:
@@ -112,13 +115,15 @@ class SnapshotPublisher:
         (``snapshot_id, table_name, row_count, fingerprint, unresolved``, one
         row per snapshot and table, zero counts included)."""
         counts = counts.cache()
-        self._write_markers(counts.select(
-            "snapshot_id", "table_name", F.lit(None).cast("long").alias("row_count"),
-            F.lit(PUBLISHING).alias("status"), "fingerprint", "unresolved").distinct())
+        marked = self.markers().select("snapshot_id").distinct()
+        if not marked.isEmpty():
+            self._write_markers(counts.join(marked, "snapshot_id", "left_semi").select(
+                "snapshot_id", "table_name", F.lit(None).cast("long").alias("row_count"),
+                F.lit(PUBLISHING).alias("status"), "fingerprint", "unresolved"))
         for name in self.tables:
             write_csv(by_snapshot(tables[name], SPLIT_COLUMNS.get(name)),
                       self.table_path(name), partition_by="snapshot_id")
-        for name in self.tables:
+        for name, in counts.where("row_count = 0").select("table_name").distinct().collect():
             # A snapshot with an empty table gets a file with nothing but the header, written
             # as one value; with another separator its commas need no quotes.
             columns = [f.name for f in STAR_SCHEMAS[name].fields if f.name != "snapshot_id"]

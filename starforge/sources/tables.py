@@ -25,6 +25,9 @@ from starforge.schemas import (
     ZONE_SCHEMA,
 )
 
+# So many snapshots are named one by one in a filter.
+NAMED_SNAPSHOTS = 500
+
 TABLE_NAMES = ("position_reports", "flight_details", "airline_codes", "airport_codes", "zones")
 
 
@@ -50,8 +53,11 @@ def _read_landed(spark: SparkSession, path: str, fmt: str) -> DataFrame:
 def only_snapshots(df: DataFrame, labels: DataFrame) -> DataFrame:
     """Rows of ``df`` whose ``snapshot_id`` is in ``labels``.
 
-    The range of the labels, two scalars, also filters the scan, where it skips
-    partitions and row groups that a join could not."""
+    A few labels become a filter of the scan, which opens no other snapshot's files. Of
+    many, the range, two scalars, skips partitions and row groups that a join could not."""
+    named = [r[0] for r in labels.select("snapshot_id").distinct().limit(NAMED_SNAPSHOTS + 1).collect()]
+    if len(named) <= NAMED_SNAPSHOTS:
+        return df.where(F.col("snapshot_id").isin(named))
     low, high = labels.agg(F.min("snapshot_id"), F.max("snapshot_id")).first()
     return (df.where(F.col("snapshot_id").between(F.lit(low), F.lit(high)))
             .join(labels.select("snapshot_id").distinct(), on="snapshot_id", how="left_semi"))

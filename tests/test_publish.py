@@ -19,9 +19,10 @@ from starforge.plans.etl import (
     snapshot_etl,
 )
 from starforge.schemas import PUBLISH_ORDER, REPORT_SCHEMA
+from starforge.sources import tables
 from starforge.sources.csv import read_csv, write_csv
-from starforge.sources.publish import SnapshotPublisher
-from starforge.sources.tables import TABLE_NAMES, Inputs, table_path
+from starforge.sources.publish import SnapshotPublisher, by_snapshot
+from starforge.sources.tables import TABLE_NAMES, Inputs, only_snapshots, table_path
 
 
 def _files(root: str) -> dict[str, float]:
@@ -171,6 +172,21 @@ def test_snapshot_without_fleet_reports_publishes_headers(spark, small_dir):
             assert fh.read().count("\n") == 1
 
 
+def test_folders_of_a_small_table_are_written_by_several_tasks(spark):
+    rows = spark.range(40).select(F.col("id").cast("string").alias("snapshot_id"))
+    assert by_snapshot(rows, None).select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_few_and_many_snapshots_are_chosen_alike(spark, monkeypatch):
+    rows = spark.range(40).select((F.col("id") % 10).cast("string").alias("snapshot_id"), "id")
+    labels = rows.where("snapshot_id IN ('2', '7')").select("snapshot_id")
+    few = only_snapshots(rows, labels)
+    monkeypatch.setattr(tables, "NAMED_SNAPSHOTS", 1)
+    many = only_snapshots(rows, labels)
+    assert sorted(r.id for r in few.collect()) == sorted(r.id for r in many.collect()) == [2, 7, 12, 17, 22, 27, 32, 37]
+    assert only_snapshots(rows, labels.limit(0)).isEmpty()
+
+
 def test_csv_round_trip_keeps_awkward_text(spark):
     path = tempfile.mkdtemp(prefix="run-csv-") + "/t"
     schema = T.StructType([T.StructField("name", T.StringType()),
